@@ -1,0 +1,17 @@
+"""Helpers for small dimension tables joined to large fact-like frames."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast only when the frame is proven to hold at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of a dimension table. Above
+    the bound the frame is returned unhinted and the planner shuffles (with
+    adaptive skew splitting) instead of shipping it to every executor.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -59,3 +59,46 @@ class JobContext:
     @cached_property
     def remaining(self) -> DataFrame:
         return cleaning.remaining_fixtures(self.tables.raw_matches, self.names)
+
+    # -- attribution, scores and gold (lazy) ------------------------------
+    @cached_property
+    def attributed(self) -> DataFrame:
+        from pitchside.operators.attribution import attribute_articles
+        return attribute_articles(self.silver_articles, self.tables.team_aliases, self.silver_fixtures)
+
+    @cached_property
+    def current_scores(self) -> DataFrame:
+        from pitchside.operators.sentiment import current_scores
+        return current_scores(self.tables.sentiment_scores)
+
+    @cached_property
+    def team_week_sentiment(self) -> DataFrame:
+        from pitchside.operators.sentiment import team_week_sentiment
+        return team_week_sentiment(self.attributed, self.current_scores)
+
+    @cached_property
+    def dim_team(self) -> DataFrame:
+        from pitchside.operators.standings import dim_team
+        return dim_team(self.tables.raw_matches, self.names)
+
+    @cached_property
+    def dim_matchweek(self) -> DataFrame:
+        from pitchside.operators.standings import dim_matchweek
+        return dim_matchweek(self.tables.raw_matches)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        from pitchside.operators.fact import team_week_fact
+        return team_week_fact(self.silver_matches, self.team_week_sentiment, self.dim_team, self.dim_matchweek)
+
+    @cached_property
+    def stored_forecasts(self) -> DataFrame:
+        """Newest stored forecast per live fixture (runs applied in time order)."""
+        from pitchside.operators.cleaning import latest_by
+        from pyspark.sql import functions as F
+        return latest_by(self.tables.fixture_forecasts, ["league_id", "match_id"], [F.col("predicted_at").desc()])
+
+    @cached_property
+    def title_history(self) -> DataFrame:
+        from pitchside.operators.views import latest_runs
+        return latest_runs(self.tables.title_odds_history)

@@ -52,6 +52,7 @@ def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
+    con.execute("SET enable_progress_bar=false")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
