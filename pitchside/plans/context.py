@@ -102,3 +102,29 @@ class JobContext:
     def title_history(self) -> DataFrame:
         from pitchside.operators.views import latest_runs
         return latest_runs(self.tables.title_odds_history)
+
+    # -- ratings and features (lazy) --------------------------------------
+    @cached_property
+    def replayed(self) -> DataFrame:
+        """Served-setting Elo replay over all played matches."""
+        from pyspark.sql import functions as F
+        from pitchside.operators.ratings import replay_elo
+        return replay_elo(self.played).filter(F.col("setting") == 0)
+
+    @cached_property
+    def current_ratings(self) -> DataFrame:
+        from pitchside.operators.ratings import current_ratings
+        return current_ratings(self.replayed)
+
+    @cached_property
+    def training_frame(self) -> DataFrame:
+        from pitchside.operators.features import training_frame
+        return training_frame(self.team_rows, self.replayed)
+
+    @cached_property
+    def live_features(self) -> DataFrame:
+        from pitchside.operators.features import live_features
+        return live_features(self.fact, self.current_ratings)
+
+    def model_path(self, name: str) -> str:
+        return self.warehouse.table_dir("models", name)
