@@ -145,3 +145,31 @@ def article_share_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage share of the title contenders per matchweek, the rest folded."""
     ctx = JobContext(spark, data_dir)
     return views.article_share_top_k(ctx.fact, ctx.tables.title_odds_history)
+
+
+def score_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score silver articles that have no stored score; the score table is upserted by url."""
+    from pitchside.operators import scoring
+    from pitchside.sources.warehouse import merge_latest
+    ctx = JobContext(spark, data_dir)
+    todo = sentiment.unscored(ctx.silver_articles, ctx.tables.sentiment_scores)
+    texts = sentiment.scorer_text(todo).dropDuplicates(["article_url"])
+    new = scoring.scored_rows(texts)
+    stored = ctx.warehouse.read("silver", "sentiment_scores")
+    if stored is None:
+        stored = ctx.current_scores
+    merged = merge_latest(stored, new, ["article_url"], [F.col("scored_at").desc()])
+    table = ctx.warehouse.write(merged, "silver", "sentiment_scores")
+    return table.join(texts.select("article_url"), "article_url", "left_semi")
+
+
+def sentiment_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, per-class precision, recall and F1, accuracy and macro-F1 against hand labels."""
+    from pitchside.functions.labels import normalize_label
+    from pitchside.operators import scoring
+    ctx = JobContext(spark, data_dir)
+    labels = scoring.clean_labels(ctx.tables.sentiment_labels)
+    texts = labels.select("text").distinct().withColumn("article_url", F.col("text"))
+    preds = scoring.score_texts(texts).select(
+        F.col("article_url").alias("text"), normalize_label("raw_label", "model_name").alias("pred"))
+    return scoring.classification_metrics(labels.join(preds, "text"))

@@ -110,8 +110,15 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self.overrides: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.data_dir, name)
+
+    def override(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (e.g. a freshly merged table) wherever ``name`` is read."""
+        self.overrides[name] = df.select(*SCHEMAS[name].fieldNames())
