@@ -45,6 +45,7 @@ def training_frame(team_rows: DataFrame, replayed: DataFrame) -> DataFrame:
         F.lead("is_home").over(w).alias("_next_home"),
         F.lead("elo_rating").over(w).alias("_next_elo"),
         F.lead("elo_diff").over(w).alias("_next_diff"),
+        F.lead("match_id").over(w).alias("next_match_id"),
         F.lead("match_id", 2).over(w).alias("_after_next"))
     df = df.filter(F.col("_after_next").isNotNull())
     return df.select(
@@ -55,7 +56,14 @@ def training_frame(team_rows: DataFrame, replayed: DataFrame) -> DataFrame:
         F.col("_next_elo").alias("elo_rating"), F.col("_next_diff").alias("elo_diff"), "next_result",
         (F.col("next_result") == "W").cast("int").alias("target_win"),
         (F.col("next_result") == "D").cast("int").alias("target_draw"),
-        (F.col("next_result") == "L").cast("int").alias("target_loss"))
+        (F.col("next_result") == "L").cast("int").alias("target_loss"), "next_match_id")
+
+
+TRAINING_COLUMNS = [
+    "league_id", "season", "team", "matchday", "match_id", "opponent", "is_home", "goals_for", "goals_against",
+    "points", "rolling_points_5", "rolling_gd_5", "rolling_goals_for_5", "rolling_goals_against_5", "season_points",
+    "season_gd", "games_played", "win_rate", "season_position", "recent_win_streak", "elo_rating", "elo_diff",
+    "next_result", "target_win", "target_draw", "target_loss"]
 
 
 def live_features(fact: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.operators.features import FEATURES, RESULTS
+from pitchside.operators.ratings import empty_frame
 
 # Served classifier settings: rounds, depth, learning rate, row and column sampling, seed.
 SERVED_TREES = {"n_trees": 200, "max_depth": 2, "learning_rate": 0.03, "subsample": 0.8, "colsample": 0.8,
@@ -161,7 +162,7 @@ def goal_stats(matches: DataFrame) -> DataFrame:
 def solve_poisson(stats: pd.DataFrame, alpha: float, half_life, max_season) -> pd.DataFrame:
     """Ridge Poisson regression on aggregated rows; returns (term, name, coef)."""
     if stats.empty:
-        return pd.DataFrame({"term": [], "name": [], "coef": []})
+        return empty_frame("term string, name string, coef double")
     if half_life is None:
         w = np.ones(len(stats))
     else:
@@ -223,9 +224,7 @@ def fit_goals_model(matches: DataFrame, settings: list[tuple] | None = None,
                 coefs.insert(0, "league_id", league)
                 out.append(coefs)
         if not out:
-            return pd.DataFrame({"league_id": pd.Series([], dtype="int64"), "setting": pd.Series([], dtype="int32"),
-                                 "fold": pd.Series([], dtype="int64"), "term": [], "name": [],
-                                 "coef": pd.Series([], dtype="float64")})
+            return empty_frame(COEF_SCHEMA)
         res = pd.concat(out, ignore_index=True)
         return res.astype({"setting": "int32", "fold": "int64"})
 
@@ -259,7 +258,7 @@ def expected_goals(fixtures: DataFrame, coefs: DataFrame, key: list[str] | None
 
 # -- multinomial logistic baseline on the Elo gap ---------------------------------------
 
-LOGIT_SCHEMA = "league_id long, match_id long, y int, p_home double, p_draw double, p_away double"
+LOGIT_SCHEMA = "league_id long, season long, match_id long, y int, p_home double, p_draw double, p_away double"
 
 
 def solve_softmax(x: np.ndarray, y: np.ndarray, l2: float = 1.0) -> tuple[np.ndarray, list[int]]:
@@ -291,30 +290,35 @@ def solve_softmax(x: np.ndarray, y: np.ndarray, l2: float = 1.0) -> tuple[np.nda
     return theta, classes
 
 
-def logistic_elo_probs(rows: DataFrame, test_season: int) -> DataFrame:
-    """Per league: fit on seasons before ``test_season``, predict its matches.
+def logistic_elo_probs(rows: DataFrame, test_seasons: list[int]) -> DataFrame:
+    """Per league and test season T: fit on seasons before T, predict T's matches.
 
     ``rows``: (league_id, match_id, season, y, x) with x the pre-match Elo gap.
+    A league without earlier seasons gives no rows for T.
     """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        train = pdf[pdf["season"] < test_season]
-        test = pdf[pdf["season"] == test_season]
-        if train.empty or test.empty:
-            return pd.DataFrame({"league_id": pd.Series([], dtype="int64"), "match_id": pd.Series([], dtype="int64"),
-                                 "y": pd.Series([], dtype="int32"), "p_home": pd.Series([], dtype="float64"),
-                                 "p_draw": pd.Series([], dtype="float64"), "p_away": pd.Series([], dtype="float64")})
-        theta, classes = solve_softmax(train["x"].to_numpy(float), train["y"].to_numpy(int))
-        z = np.column_stack([np.ones(len(test)), test["x"].to_numpy(float)])
-        eta = z @ theta.T
-        eta -= eta.max(axis=1, keepdims=True)
-        P = np.exp(eta)
-        P /= P.sum(axis=1, keepdims=True)
-        full = np.zeros((len(test), 3))
-        for j, c in enumerate(classes):
-            full[:, c] = P[:, j]
-        return pd.DataFrame({"league_id": test["league_id"].to_numpy(), "match_id": test["match_id"].to_numpy(),
-                             "y": test["y"].to_numpy().astype("int32"), "p_home": full[:, 0],
-                             "p_draw": full[:, 1], "p_away": full[:, 2]})
+        out = []
+        for season in test_seasons:
+            train = pdf[pdf["season"] < season]
+            test = pdf[pdf["season"] == season]
+            if train.empty or test.empty:
+                continue
+            theta, classes = solve_softmax(train["x"].to_numpy(float), train["y"].to_numpy(int))
+            z = np.column_stack([np.ones(len(test)), test["x"].to_numpy(float)])
+            eta = z @ theta.T
+            eta -= eta.max(axis=1, keepdims=True)
+            P = np.exp(eta)
+            P /= P.sum(axis=1, keepdims=True)
+            full = np.zeros((len(test), 3))
+            for j, c in enumerate(classes):
+                full[:, c] = P[:, j]
+            out.append(pd.DataFrame({
+                "league_id": test["league_id"].to_numpy(), "season": test["season"].to_numpy(),
+                "match_id": test["match_id"].to_numpy(), "y": test["y"].to_numpy().astype("int32"),
+                "p_home": full[:, 0], "p_draw": full[:, 1], "p_away": full[:, 2]}))
+        if not out:
+            return empty_frame(LOGIT_SCHEMA)
+        return pd.concat(out, ignore_index=True)
 
     return rows.select("league_id", "match_id", "season", "y", "x").groupBy("league_id") \
         .applyInPandas(run, LOGIT_SCHEMA)

@@ -79,7 +79,7 @@ def replay_frame(pdf: pd.DataFrame, settings: np.ndarray, keep_seasons: set | No
         ratings[:, i, :] = state.play(row.home_team, row.away_team, row.home_goals, row.away_goals)
     keep = np.ones(n, dtype=bool) if keep_seasons is None else pdf["season"].isin(keep_seasons).to_numpy()
     if not keep.any():
-        return _empty(REPLAY_SCHEMA)
+        return empty_frame(REPLAY_SCHEMA)
     kept = pdf[keep]
     y = np.where(kept["home_goals"] > kept["away_goals"], 0, np.where(kept["home_goals"] == kept["away_goals"], 1, 2))
 
@@ -98,7 +98,7 @@ def replay_frame(pdf: pd.DataFrame, settings: np.ndarray, keep_seasons: set | No
 _PANDAS_TYPES = {"long": "int64", "int": "int32", "double": "float64", "string": "object"}
 
 
-def _empty(schema: str) -> pd.DataFrame:
+def empty_frame(schema: str) -> pd.DataFrame:
     """A typed empty frame for a DDL schema string."""
     fields = [f.strip().split(" ") for f in schema.split(",")]
     return pd.DataFrame({name: pd.Series([], dtype=_PANDAS_TYPES[kind]) for name, kind in fields})
@@ -142,7 +142,7 @@ def checkpoint_ratings(matches: DataFrame, checkpoints: list[int]) -> DataFrame:
             for c in pending:
                 rows.extend(_snapshot(state, part["league_id"].iloc[0], season, c, season_teams))
         if not rows:
-            return _empty(CHECKPOINT_SCHEMA)
+            return empty_frame(CHECKPOINT_SCHEMA)
         return pd.DataFrame(rows, columns=["league_id", "season", "checkpoint", "team", "elo_rating"])
 
     return matches.select(*MATCH_COLS).groupBy("league_id").applyInPandas(run, CHECKPOINT_SCHEMA)

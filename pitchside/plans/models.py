@@ -68,7 +68,7 @@ def logistic_elo_baseline(spark: SparkSession, data_dir: str, test_season: int =
     rep = replay(hist).filter(F.col("setting") == 0)
     rows = rep.select("league_id", "match_id", "season", "y",
                       (F.col("home_elo_pre") - F.col("away_elo_pre")).alias("x"))
-    return models.logistic_elo_probs(rows, test_season)
+    return models.logistic_elo_probs(rows, [test_season]).drop("season")
 
 
 def _history_played(ctx: JobContext) -> DataFrame:
