@@ -173,3 +173,30 @@ def sentiment_classification_metrics(spark: SparkSession, data_dir: str) -> Data
     preds = scoring.score_texts(texts).select(
         F.col("article_url").alias("text"), normalize_label("raw_label", "model_name").alias("pred"))
     return scoring.classification_metrics(labels.join(preds, "text"))
+
+
+def sentiment_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman correlation of sentiment with points and goal difference, and of points with next week's sentiment."""
+    from pitchside.operators.statistics import spearman
+    ctx = JobContext(spark, data_dir)
+    pairs = fact_ops.next_week_pairs(ctx.fact).join(
+        ctx.fact.select("league_id", "team_name", "matchweek_number", "goal_difference"),
+        ["league_id", "team_name", "matchweek_number"])
+    covered = pairs.filter(F.col("article_count") > 0)
+    rel = covered.select("league_id", F.lit("sentiment_vs_points").alias("relationship"),
+                         F.col("avg_sentiment_score").alias("x"), F.col("points").cast("double").alias("y")) \
+        .unionByName(covered.select("league_id", F.lit("sentiment_vs_gd").alias("relationship"),
+                                    F.col("avg_sentiment_score").alias("x"),
+                                    F.col("goal_difference").cast("double").alias("y"))) \
+        .unionByName(pairs.filter(F.col("next_article_count") > 0).select(
+            "league_id", F.lit("points_vs_next_sentiment").alias("relationship"),
+            F.col("points").cast("double").alias("x"), F.col("next_sentiment").alias("y")))
+    stats = spearman(rel.filter(F.col("x").isNotNull() & F.col("y").isNotNull()), ["league_id", "relationship"])
+    coverage = ctx.fact.groupBy("league_id").agg(
+        F.count_if(F.col("article_count") > 0).alias("covered_rows"),
+        F.sum("article_count").cast("bigint").alias("articles"))
+    leagues = coverage.select("league_id", F.explode(F.array(
+        F.lit("sentiment_vs_points"), F.lit("sentiment_vs_gd"), F.lit("points_vs_next_sentiment"))).alias("relationship"))
+    out = leagues.join(stats, ["league_id", "relationship"], "left").join(coverage, "league_id")
+    return out.select("league_id", "relationship", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "rho",
+                      "p_value", "covered_rows", "articles")
