@@ -38,24 +38,32 @@ def league_aliases(aliases: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
 
 
 def mentions(articles: DataFrame, aliases: DataFrame) -> DataFrame:
-    """(league_id, article_url, team_name, first_pos, fallback) for every club an article names.
+    """(league_id, article_url, team_name, first_pos, fallback[, published_at]) per club an article names.
 
     A club is named when one of its aliases occurs as a whole word; its
     first_pos is the least plain-substring position of those aliases. An
-    article naming no club falls back to its searched club at 100000.
+    article naming no club falls back to its searched club at 100000. One
+    left join against the broadcast alias list yields both cases in a
+    single pass over the articles: an article without any hit keeps one row
+    with a null alias.
     """
-    arts = article_text(articles).select("league_id", "article_url", "team_name", "txt")
+    carry = ["published_at"] if "published_at" in articles.columns else []
+    arts = article_text(articles).select("league_id", "article_url", "team_name", "txt", *carry)
     al = league_aliases(aliases).withColumnRenamed("league_id", "_lg")
     # The cheap substring test runs first; the whole-word pattern only on hits.
     cond = ((arts["league_id"] == al["_lg"]) & (F.instr(arts["txt"], al["alias"]) > 0)
             & F.regexp_like(arts["txt"], al["pattern"]))
-    hits = arts.join(al, cond, "inner").groupBy("league_id", "article_url", F.col("canonical_name").alias("team_name")) \
-        .agg(F.min(F.instr("txt", F.col("alias"))).cast("int").alias("first_pos"))
-    named = hits.withColumn("fallback", F.lit(False))
-    unnamed = arts.join(hits.select("league_id", "article_url").distinct(), ["league_id", "article_url"], "left_anti") \
-        .select("league_id", "article_url", "team_name",
-                F.lit(FALLBACK_POSITION).alias("first_pos"), F.lit(True).alias("fallback"))
-    return named.unionByName(unnamed)
+    joined = arts.join(al, cond, "left")
+    fallback = F.col("canonical_name").isNull()
+    grouped = joined.groupBy(
+        "league_id", "article_url", F.coalesce("canonical_name", "team_name").alias("team_name"),
+        fallback.alias("fallback"))
+    out = grouped.agg(F.min(F.instr("txt", F.col("alias"))).alias("_pos"),
+                      *[F.first(c).alias(c) for c in carry])
+    return out.select(
+        "league_id", "article_url", "team_name",
+        F.when(F.col("fallback"), F.lit(FALLBACK_POSITION)).otherwise(F.col("_pos")).cast("int").alias("first_pos"),
+        "fallback", *carry)
 
 
 def team_fixture_lists(fixtures: DataFrame) -> DataFrame:
@@ -69,7 +77,8 @@ def team_fixture_lists(fixtures: DataFrame) -> DataFrame:
 
 def attach_fixtures(rows: DataFrame, fixtures: DataFrame, published_col: str = "published_at") -> DataFrame:
     """Adds the club's next fixture at or after publication and its last fixture before it."""
-    lists = team_fixture_lists(fixtures)
+    # One row per (league, club): bounded by the number of clubs, never by articles.
+    lists = F.broadcast(team_fixture_lists(fixtures))
     joined = rows.join(lists, ["league_id", "team_name"], "left")
     pub = F.col(published_col)
     nxt = F.when(pub.isNotNull(), F.filter("fixtures", lambda f: f["match_date"] >= pub)[0])
@@ -109,7 +118,6 @@ def assign_polarity(rows: DataFrame) -> DataFrame:
 def attribute_articles(articles: DataFrame, aliases: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Clubs named by each article, their polarity and the fixture the news precedes."""
     m = mentions(articles, aliases)
-    m = m.join(articles.select("league_id", "article_url", "published_at"), ["league_id", "article_url"])
     with_fx = attach_fixtures(m, fixtures)
     scored = assign_polarity(with_fx)
     return scored.select(

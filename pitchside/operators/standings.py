@@ -46,7 +46,8 @@ def tables_by_matchweek(silver: DataFrame) -> DataFrame:
         F.lead("matchday").over(w).alias("next_md"),
         *[F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias(c)
           for c in ["played", "points", "goals_for", "goals_against", "goal_difference"]])
-    weeks = rows.groupBy("league_id").agg(F.array_sort(F.collect_set("matchday")).alias("weeks"))
+    # One row per league (its played matchweeks): broadcast, so the hottest league is not one task.
+    weeks = F.broadcast(rows.groupBy("league_id").agg(F.array_sort(F.collect_set("matchday")).alias("weeks")))
     filled = running.join(weeks, "league_id").select(
         "*", F.explode(F.filter("weeks", lambda wk: (wk >= F.col("matchday")) &
                                 (F.col("next_md").isNull() | (wk < F.col("next_md"))))).alias("matchweek"))

@@ -12,7 +12,8 @@ from pitchside.plans.context import JobContext
 def article_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clubs each silver article names as whole words, or its searched club as fallback."""
     ctx = JobContext(spark, data_dir)
-    return attribution.mentions(ctx.silver_articles, ctx.tables.team_aliases).select(
+    articles = ctx.silver_articles.select("league_id", "article_url", "title", "description", "team_name")
+    return attribution.mentions(articles, ctx.tables.team_aliases).select(
         "league_id", "article_url", "team_name", "first_pos", "fallback")
 
 
@@ -20,7 +21,6 @@ def article_fixture_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next fixture at or after publication and last fixture before it, per article and club."""
     ctx = JobContext(spark, data_dir)
     m = attribution.mentions(ctx.silver_articles, ctx.tables.team_aliases)
-    m = m.join(ctx.silver_articles.select("league_id", "article_url", "published_at"), ["league_id", "article_url"])
     return attribution.attach_fixtures(m, ctx.silver_fixtures).select(
         "league_id", "article_url", "team_name", "next_fixture_id", "next_matchweek", "next_kickoff",
         "previous_fixture_id", "previous_kickoff")
