@@ -16,7 +16,7 @@ from pitchside.operators.features import FEATURES, RESULTS
 from pitchside.operators.ratings import replay_elo as replay
 from pitchside.plans.context import JobContext
 from pitchside.plans.ratings import elo_fixture_probs
-from pitchside.sources.warehouse import merge_latest
+from pitchside.sources.warehouse import cut_lineage, merge_latest
 
 BLEND_VERSION = "pitchside-blend-1"
 CLASSIFIER = "result_classifier"
@@ -143,7 +143,7 @@ def _metrics(pred: DataFrame) -> DataFrame:
 def train_with_holdout(spark: SparkSession, data_dir: str, holdout: int | None = None) -> DataFrame:
     """Train before the holdout season, report holdout metrics, then refit on all rows and save."""
     ctx = JobContext(spark, data_dir)
-    frame = ctx.training_frame.persist()
+    frame = cut_lineage(ctx.training_frame)
     season = holdout if holdout is not None else frame.agg(F.max("season")).first()[0]
     train = frame.filter(F.col("season") < season)
     test = frame.filter(F.col("season") == season)
@@ -151,7 +151,6 @@ def train_with_holdout(spark: SparkSession, data_dir: str, holdout: int | None =
     m = _metrics(model.predict(test)).first()
     n_train = train.count()
     _fit_and_save(ctx)
-    frame.unpersist()
     return spark.createDataFrame(
         [(int(season), n_train, int(m["n"]), m["accuracy"], m["log_loss"], m["macro_f1"])],
         "holdout_season bigint, n_train bigint, n_test bigint, accuracy double, log_loss double, macro_f1 double")
@@ -160,7 +159,7 @@ def train_with_holdout(spark: SparkSession, data_dir: str, holdout: int | None =
 def season_cross_validation(spark: SparkSession, data_dir: str, max_folds: int = 5) -> DataFrame:
     """Accuracy with season-wise folds (a season never straddles folds); folds fit concurrently."""
     ctx = JobContext(spark, data_dir)
-    frame = ctx.training_frame.persist()
+    frame = cut_lineage(ctx.training_frame)
     seasons = sorted(r[0] for r in frame.select("season").distinct().collect())
     k = min(max_folds, len(seasons))
     folds = {i + 1: [s for j, s in enumerate(seasons) if j % k == i] for i in range(k)}
@@ -175,7 +174,6 @@ def season_cross_validation(spark: SparkSession, data_dir: str, max_folds: int =
 
     with ThreadPoolExecutor(max_workers=k) as pool:
         results = list(pool.map(run, sorted(folds)))
-    frame.unpersist()
     df = spark.createDataFrame([(f, [int(s) for s in ss], n, a) for f, ss, n, a in results],
                                "fold int, seasons array<bigint>, n_test bigint, accuracy double")
     w = Window.partitionBy()
@@ -195,7 +193,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_ablation(spark: SparkSession, data_dir: str, holdout: int | None = None) -> DataFrame:
     """Holdout scores of trees on all features, on Elo and venue only, and without Elo."""
     ctx = JobContext(spark, data_dir)
-    frame = ctx.training_frame.persist()
+    frame = cut_lineage(ctx.training_frame)
     season = holdout if holdout is not None else frame.agg(F.max("season")).first()[0]
     train = frame.filter(F.col("season") < season)
     test = frame.filter(F.col("season") == season)
@@ -209,6 +207,5 @@ def feature_ablation(spark: SparkSession, data_dir: str, holdout: int | None = N
 
     with ThreadPoolExecutor(max_workers=len(variants)) as pool:
         rows = list(pool.map(run, list(variants)))
-    frame.unpersist()
     return spark.createDataFrame(rows, "variant string, n_features int, holdout_season bigint, n_test bigint, "
                                        "accuracy double, log_loss double, macro_f1 double")
