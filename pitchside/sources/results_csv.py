@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-KEEP = ["Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG"]
 ROUNDS_SCHEMA = ("file_name string, line_no long, league_id long, season long, match_date date, home_team string, "
                  "away_team string, home_goals int, away_goals int, id long, round int")
 
