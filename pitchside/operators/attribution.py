@@ -30,7 +30,7 @@ def article_text(articles: DataFrame) -> DataFrame:
         "txt", F.lower(F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("description", F.lit("")))))
 
 
-def league_aliases(aliases: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def league_aliases(aliases: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Distinct lower-cased aliases per league, with their whole-word pattern."""
     al = aliases.select("league_id", F.lower("alias").alias("alias"), "canonical_name").distinct()
     al = al.withColumn("pattern", F.concat(F.lit(f"(?<!{_WORD})\\Q"), F.col("alias"), F.lit(f"\\E(?!{_WORD})")))
