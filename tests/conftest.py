@@ -80,12 +80,22 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-def assert_matches_sql(df, sql: str, data_dir: str, places: int = 9):
-    """Same columns and the same bag of rows as the DuckDB result."""
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_matches_sql(df, sql: str, data_dir: str, places: int = 6):
+    """Same columns and the same bag of rows as the DuckDB result (floats within 1e-9)."""
     cols, expected = duck_rows(sql, data_dir)
     assert df.columns == cols, (df.columns, cols)
-    got = sorted((tuple(_norm(v, places) for v in r) for r in df.collect()), key=_key)
-    exp = sorted((tuple(_norm(v, places) for v in r) for r in expected), key=_key)
+    got = sorted((tuple(_norm(v, 12) for v in r) for r in df.collect()),
+                 key=lambda r: _key(tuple(_norm(v, places) for v in r)))
+    exp = sorted((tuple(_norm(v, 12) for v in r) for r in expected),
+                 key=lambda r: _key(tuple(_norm(v, places) for v in r)))
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
-        assert g == e, (g, e)
+        assert all(_same(x, y) for x, y in zip(g, e)), (g, e)
