@@ -78,3 +78,20 @@ def test_hashed_uniform_is_deterministic_and_spread(spark):
     assert 0.0 <= stats[0] and stats[1] < 1.0 and abs(stats[2] - 0.5) < 0.02
     again = spark.range(20000).repartition(7).select(fc.hashed_uniform(F.lit(7), F.col("id")).alias("u"))
     assert sorted(r.u for r in df.collect()) == sorted(r.u for r in again.collect())
+
+
+def test_publication_formats_round_trip(spark):
+    import random
+    from datetime import timedelta, timezone
+    rng = random.Random(11)
+    base = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    instants = [base + timedelta(seconds=rng.randrange(0, 365 * 86400)) for _ in range(200)]
+    rows = []
+    for t in instants:
+        offset = timedelta(hours=rng.choice([-5, 0, 1, 2]))
+        local = t.astimezone(timezone(offset))
+        rows += [(t.strftime("%Y%m%dT%H%M%SZ"), t), (t.strftime("%a, %d %b %Y %H:%M:%S GMT"), t),
+                 (local.isoformat(), t), (t.strftime("%Y-%m-%dT%H:%M:%SZ"), t)]
+    df = spark.createDataFrame([(s,) for s, _ in rows], "s string")
+    parsed = [r[0] for r in df.select(parse_publication_time("s")).collect()]
+    assert parsed == [t.replace(tzinfo=None) for _, t in rows]
