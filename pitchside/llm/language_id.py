@@ -58,7 +58,7 @@ def codewords(n: int, seed: int = 5) -> np.ndarray:
     """One row of +1 and -1 for each of n classes: all splits in two of a few classes, else well-spread random ones."""
     if n <= ALL_SPLITS:
         splits = [(1, *rest) for rest in itertools.product((1, -1), repeat=max(n - 1, 0)) if -1 in rest]
-        return np.array(splits, np.float32).T.reshape(n, -1)
+        return np.array(splits, np.float32).T.reshape(n, len(splits))
     draw = np.random.default_rng(seed)
     tries = [draw.choice(np.array([-1, 1], np.float32), (n, 6 * int(np.ceil(np.log2(n))))) for _ in range(50)]
     return max(tries, key=lambda code: -np.max(code @ code.T - 1e9 * np.eye(n)))
@@ -78,8 +78,7 @@ class LanguageModel:
         code = codewords(len(languages))
         shares = np.array([(counts[x] + 0.5) / (counts[x].sum() + 0.5 * counts[x].size) for x in languages])
         weights = np.array([np.log(shares[bit > 0].mean(0) / shares[bit < 0].mean(0)) for bit in code.T], np.float32)
-        weights = weights.reshape(code.shape[1], -1)
-        if weights.size:
+        if code.shape[1]:
             weights[:, -1] = 0
             mean = shares @ weights.T
             spread = np.sqrt(shares @ (weights**2).T - mean**2)
