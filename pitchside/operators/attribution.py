@@ -1,10 +1,8 @@
 """Which clubs an article is about, and which fixture its news precedes.
 
-Mentions are a join of articles with their league's alias list on
-``league_id`` plus a whole-word condition. The alias list is a per-league
-dimension (clubs x a handful of spellings), broadcast after a bounded size
-check, so the article side is never shuffled by league: the hottest league
-or club does not land in one task.
+Each article is joined with one row, the alias list of its league (clubs x a
+handful of spellings), and looks its names up there. The planner broadcasts
+these lists where they are small, and splits a hot league where they are not.
 
 The as-of lookups (next fixture at or after publication, last fixture
 before it) join each mention to its club's sorted fixture list, one row per
@@ -18,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.operators.dimensions import broadcast_if_small
-
 FALLBACK_POSITION = 100000
 # Word characters for whole-word matching: letters, digits and underscore.
 _WORD = r"[\p{L}\p{Nd}_]"
@@ -30,40 +26,39 @@ def article_text(articles: DataFrame) -> DataFrame:
         "txt", F.lower(F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("description", F.lit("")))))
 
 
-def league_aliases(aliases: DataFrame, max_rows: int = 500_000) -> DataFrame:
-    """Distinct lower-cased aliases per league, with their whole-word pattern."""
+def league_aliases(aliases: DataFrame) -> DataFrame:
+    """One row per league: its distinct lower-cased aliases with their whole-word patterns.
+
+    A league has a bounded number of clubs and spellings, whatever its number of articles."""
     al = aliases.select("league_id", F.lower("alias").alias("alias"), "canonical_name").distinct()
-    al = al.withColumn("pattern", F.concat(F.lit(f"(?<!{_WORD})\\Q"), F.col("alias"), F.lit(f"\\E(?!{_WORD})")))
-    return broadcast_if_small(al, max_rows)
+    pattern = F.concat(F.lit(f"(?<!{_WORD})\\Q"), F.col("alias"), F.lit(f"\\E(?!{_WORD})"))
+    return al.groupBy("league_id").agg(F.sort_array(F.collect_list(F.struct(
+        "canonical_name", "alias", pattern.alias("pattern")))).alias("aliases"))
 
 
 def mentions(articles: DataFrame, aliases: DataFrame) -> DataFrame:
     """(league_id, article_url, team_name, first_pos, fallback[, published_at]) per club an article names.
 
     A club is named when one of its aliases occurs as a whole word; its
-    first_pos is the least plain-substring position of those aliases. An
-    article naming no club falls back to its searched club at 100000. One
-    left join against the broadcast alias list yields both cases in a
-    single pass over the articles: an article without any hit keeps one row
-    with a null alias.
+    first_pos is the least position of any of its aliases as a plain
+    substring. An article naming no club falls back to its searched club at
+    100000. Each article meets one row, the alias list of its league.
     """
     carry = ["published_at"] if "published_at" in articles.columns else []
     arts = article_text(articles).select("league_id", "article_url", "team_name", "txt", *carry)
-    al = league_aliases(aliases).withColumnRenamed("league_id", "_lg")
-    # The cheap substring test runs first; the whole-word pattern only on hits.
-    cond = ((arts["league_id"] == al["_lg"]) & (F.instr(arts["txt"], al["alias"]) > 0)
-            & F.regexp_like(arts["txt"], al["pattern"]))
-    joined = arts.join(al, cond, "left")
-    fallback = F.col("canonical_name").isNull()
-    grouped = joined.groupBy(
-        "league_id", "article_url", F.coalesce("canonical_name", "team_name").alias("team_name"),
-        fallback.alias("fallback"))
-    out = grouped.agg(F.min(F.instr("txt", F.col("alias"))).alias("_pos"),
-                      *[F.first(c).alias(c) for c in carry])
-    return out.select(
-        "league_id", "article_url", "team_name",
-        F.when(F.col("fallback"), F.lit(FALLBACK_POSITION)).otherwise(F.col("_pos")).cast("int").alias("first_pos"),
-        "fallback", *carry)
+    found = arts.join(league_aliases(aliases), "league_id", "left").withColumn("_found", F.filter(
+        F.coalesce("aliases", F.array().cast("array<struct<canonical_name: string, alias: string, pattern: string>>")),
+        lambda a: F.instr(F.col("txt"), a["alias"]) > 0))
+    named = F.array_distinct(F.transform(F.filter("_found", lambda a: F.regexp_like(F.col("txt"), a["pattern"])),
+                                         lambda a: a["canonical_name"]))
+    each = found.select("*", F.explode_outer(named).alias("_named"))
+    position = F.array_min(F.transform(F.filter("_found", lambda a: a["canonical_name"] == F.col("_named")),
+                                       lambda a: F.instr(F.col("txt"), a["alias"])))
+    fallback = F.col("_named").isNull()
+    return each.select(
+        "league_id", "article_url", F.coalesce("_named", "team_name").alias("team_name"),
+        F.when(fallback, F.lit(FALLBACK_POSITION)).otherwise(position).cast("int").alias("first_pos"),
+        fallback.alias("fallback"), *carry)
 
 
 def team_fixture_lists(fixtures: DataFrame) -> DataFrame:
@@ -77,11 +72,10 @@ def team_fixture_lists(fixtures: DataFrame) -> DataFrame:
 
 def attach_fixtures(rows: DataFrame, fixtures: DataFrame, published_col: str = "published_at") -> DataFrame:
     """Adds the club's next fixture at or after publication and its last fixture before it."""
-    # One row per (league, club): bounded by the number of clubs, never by articles.
-    lists = F.broadcast(team_fixture_lists(fixtures))
+    lists = team_fixture_lists(fixtures)
     joined = rows.join(lists, ["league_id", "team_name"], "left")
     pub = F.col(published_col)
-    nxt = F.when(pub.isNotNull(), F.filter("fixtures", lambda f: f["match_date"] >= pub)[0])
+    nxt = F.when(pub.isNotNull(), F.get(F.filter("fixtures", lambda f: f["match_date"] >= pub), F.lit(0)))
     prev = F.when(pub.isNotNull(), F.try_element_at(F.filter("fixtures", lambda f: f["match_date"] < pub), F.lit(-1)))
     return joined.withColumn("_next", nxt).withColumn("_prev", prev).select(
         *rows.columns,

@@ -96,10 +96,13 @@ def silver_fixtures(raw_matches: DataFrame, names: DataFrame) -> DataFrame:
         F.col("home_team_name").alias("home_team"), F.col("away_team_name").alias("away_team"), "season")
 
 
+def titled(raw_articles: DataFrame) -> DataFrame:
+    return raw_articles.filter(F.col("title").isNotNull() & (F.trim(F.col("title")) != ""))
+
+
 def silver_articles(raw_articles: DataFrame, names: DataFrame) -> DataFrame:
     """Bronze news cleaned: non-blank title, newest load per url, canonical searched club, typed time."""
-    titled = raw_articles.filter(F.col("title").isNotNull() & (F.trim(F.col("title")) != ""))
-    latest = latest_ingest(titled, ["league_id", "url"]).filter(F.col("team_query").isNotNull())
+    latest = latest_ingest(titled(raw_articles), ["league_id", "url"]).filter(F.col("team_query").isNotNull())
     latest = latest.withColumn("team_name", F.col("team_query"))
     latest = canonicalize(latest, names, "team_name")
     return latest.select(

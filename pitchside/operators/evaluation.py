@@ -3,8 +3,8 @@ paired bootstrap, outcome priors and margin pools."""
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +13,7 @@ from pitchside.functions.football import outcome_code
 
 OUTCOMES = ["home", "draw", "away"]
 DEFAULT_MARGINS = [1, 1, 1, 2, 2, 3]
+PAIRS_PER_BUCKET = 20_000
 
 
 def newest_per_version(forecasts: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def calibration_table(forecasts: DataFrame, bins: int = 8) -> DataFrame:
                            for i, name in enumerate(OUTCOMES)])))
     edges = F.array(*[F.lit(k / bins) for k in range(bins + 1)])
     binned = stacked.withColumn(
-        "bin", F.least(F.size(F.filter(edges, lambda e: e <= F.col("p"))) - 1, F.lit(bins - 1)).cast("int"))
+        "bin", F.greatest(F.lit(0), F.least(F.size(F.filter(edges, lambda e: e <= F.col("p"))) - 1, F.lit(bins - 1))).cast("int"))
     table = binned.groupBy("model_version", "outcome", "bin").agg(
         F.count("*").alias("n"), F.avg("p").alias("mean_pred"),
         F.avg(F.when(F.col("y") == F.col("k"), 1.0).otherwise(0.0)).alias("observed_rate"))
@@ -67,35 +68,41 @@ def calibration_table(forecasts: DataFrame, bins: int = 8) -> DataFrame:
         (F.sum(gap).over(w) / F.sum("n").over(w)).alias("calibration_error"))
 
 
-def _poisson_one_weight(u) -> F.Column:
-    """Inverse CDF of Poisson(1) at uniform u (weights of the Poisson bootstrap)."""
-    cdf, term, expr = 0.0, math.exp(-1.0), None
-    for k in range(12):
-        cdf += term
-        cond = u < F.lit(cdf)
-        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
-        term = term / (k + 1)
-    return expr.otherwise(F.lit(12))
-
-
 def paired_bootstrap(diffs: DataFrame, replicates: int = 2000, seed: int = 0) -> DataFrame:
-    """Mean of d and the 2.5 / 97.5 percentiles of bootstrap means.
+    """Mean of d and the 2.5 / 97.5 percentiles of the means of resamples, drawn with replacement.
 
-    Resampling uses the Poisson bootstrap: each pair gets an independent
-    Poisson(1) count per replicate from a hashed uniform, so replicates are
-    reproducible, independent of partitioning, and aggregated in place
-    without numbering or collecting the pairs.
+    A resample has as many pairs as there are. It first draws how many of
+    them come from each of several buckets of pairs, then draws these within
+    each bucket, so a bucket returns one partial sum per resample.
     """
-    reps = diffs.select("d", "_key", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("r"))
-    u = fc.hashed_uniform(F.lit(seed), F.col("r"), F.col("_key"), F.lit("bootstrap"))
-    reps = reps.withColumn("w", _poisson_one_weight(u))
-    means = reps.groupBy("r").agg((F.sum(F.col("w") * F.col("d")) / F.sum("w")).alias("m"))
+    buckets = diffs.count() // PAIRS_PER_BUCKET + 1
+    pairs = diffs.select("d", "_key", F.pmod(F.xxhash64("_key"), F.lit(buckets)).alias("bucket"))
+    sizes = {r[0]: r[1] for r in pairs.groupBy("bucket").count().collect()}
+    order = sorted(sizes)
+    total = sum(sizes.values())
+
+    def partial_sums(group: pd.DataFrame) -> pd.DataFrame:
+        bucket = int(group["bucket"].iloc[0])
+        share = np.array([sizes[b] for b in order]) / total
+        drawn = np.random.default_rng(seed).multinomial(total, share, replicates)[:, order.index(bucket)]
+        d = group.sort_values("_key")["d"].to_numpy()
+        draw = np.random.default_rng([seed, bucket + 1])
+        return pd.DataFrame({"r": np.arange(replicates), "s": [d[draw.integers(0, d.size, n)].sum() for n in drawn]})
+
+    sums = pairs.groupBy("bucket").applyInPandas(partial_sums, "r long, s double")
+    means = sums.groupBy("r").agg((F.sum("s") / F.lit(max(total, 1))).alias("m"))
     bounds = means.agg(F.percentile("m", F.array(F.lit(0.025), F.lit(0.975))).alias("q"))
     overall = diffs.agg(F.count("*").alias("n"), F.avg("d").alias("mean_diff"))
     # Both sides are single-row aggregates; a constant key joins them.
     return overall.withColumn("_one", F.lit(1)).join(bounds.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
 
 
+def calibration_error(forecasts: DataFrame, by: list[str], bins: int = 8) -> DataFrame:
+    """The n-weighted calibration error of each group of forecasts."""
+    table = calibration_table(forecasts.withColumn("model_version", F.struct(*by)), bins)
+    return table.select("model_version.*", "calibration_error").distinct()
+
+
 def outcome_prior(played: DataFrame, by: list[str]) -> DataFrame:
     y = outcome_code("home_goals", "away_goals")
     return played.groupBy(*by).agg(

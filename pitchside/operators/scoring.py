@@ -103,7 +103,7 @@ def clean_labels(labels: DataFrame) -> DataFrame:
         raise LabelError("no labelled rows")
     if stats["bad"]:
         bad = [r[0] for r in df.filter(~F.col("label").isin(SENTIMENT_CLASSES)).select("label").distinct()
-               .limit(20).collect()]
+               .collect()]
         raise LabelError(f"unknown sentiment labels: {bad}")
     return df
 

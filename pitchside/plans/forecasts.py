@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions import forecast as fc
 from pitchside.operators import evaluation, projection, standings, views
-from pitchside.operators.cleaning import LIVE_SEASON, latest_ingest, latest_live_rows
+from pitchside.operators.cleaning import LIVE_SEASON, latest_by, latest_ingest, latest_live_rows
 from pitchside.plans.context import JobContext
 from pitchside.sources.warehouse import merge_latest
 
@@ -28,7 +28,8 @@ def record_fixture_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = ctx.tables.fixture_forecasts.select(*FORECAST_COLS)
     stored = ctx.warehouse.read("gold", "fixture_predictions")
     merged = merge_latest(stored, runs, ["league_id", "match_id"], [F.col("predicted_at").desc()])
-    return ctx.warehouse.write(merged, "gold", "fixture_predictions")
+    ctx.warehouse.write(merged, "gold", "fixture_predictions")
+    return latest_by(runs, ["league_id", "match_id"], [F.col("predicted_at").desc()])
 
 
 def record_title_history(spark: SparkSession, data_dir: str) -> DataFrame:

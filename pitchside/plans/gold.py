@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators import attribution, fact as fact_ops, sentiment, views
 from pitchside.plans.context import JobContext
+from pitchside.sources.warehouse import cut_lineage
 
 
 def article_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def current_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     from pitchside.sources.warehouse import merge_latest
     merged = merge_latest(ctx.warehouse.read("silver", "sentiment_scores"), ctx.current_scores,
                           ["article_url"], [F.col("scored_at").desc()])
-    return ctx.warehouse.write(merged, "silver", "sentiment_scores")
+    ctx.warehouse.write(merged, "silver", "sentiment_scores")
+    return ctx.current_scores
 
 
 def normalize_sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,13 +156,16 @@ def score_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
     todo = sentiment.unscored(ctx.silver_articles, ctx.tables.sentiment_scores)
     texts = sentiment.scorer_text(todo).dropDuplicates(["article_url"])
-    new = scoring.scored_rows(texts)
     stored = ctx.warehouse.read("silver", "sentiment_scores")
     if stored is None:
         stored = ctx.current_scores
+    # An earlier run may have scored some of them; those keep their score.
+    known = stored.join(texts.select("article_url"), "article_url", "left_semi")
+    scored = scoring.scored_rows(texts.join(known.select("article_url"), "article_url", "left_anti"))
+    new = cut_lineage(known.select(*scored.columns).unionByName(scored))
     merged = merge_latest(stored, new, ["article_url"], [F.col("scored_at").desc()])
-    table = ctx.warehouse.write(merged, "silver", "sentiment_scores")
-    return table.join(texts.select("article_url"), "article_url", "left_semi")
+    ctx.warehouse.write(merged, "silver", "sentiment_scores")
+    return new
 
 
 def sentiment_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
