@@ -173,20 +173,22 @@ def fit_sample(texts: pa.Array, toxic: np.ndarray, base_rate: float) -> Toxicity
     return ToxicityModel(voters, weights)
 
 
-def fit_toxicity_model(labelled: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> ToxicityModel:
-    """labelled: doc_id, text, toxic (0 or 1; others are ignored). One task fits a bounded sample.
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> ToxicityModel:
+    """documents: doc_id, text. labels: doc_id, toxic (0 or 1; others are ignored). One task fits a bounded sample.
 
+    The sample is drawn from the labels, so only the texts that are in it leave their place.
     Without documents of both kinds, every text gets the share of toxic ones as its score."""
-    rows = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    sample, counts = labelled_sample(rows, "toxic", rows_per_label)
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
+    sample, counts = labelled_sample(known, "toxic", rows_per_label)
     base_rate = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
+    texts = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
         model = fit_sample(table["text"].combine_chunks(), table["toxic"].to_numpy(), base_rate)
         return pa.table({"voters": [model.voters.tobytes()], "weights": [model.weights.tobytes()]})
 
-    found = sample.groupBy().applyInArrow(fit, "voters binary, weights binary").collect()
+    found = texts.groupBy().applyInArrow(fit, "voters binary, weights binary").collect()
     if not found:
         return ToxicityModel(np.zeros(0, np.uint64), np.array([np.log(base_rate / (1 - base_rate))]))
     return ToxicityModel(np.frombuffer(found[0].voters, np.uint64), np.frombuffer(found[0].weights))
@@ -208,7 +210,6 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of a corpus, learned from the labelled documents that are not held out."""
     documents = corpus_table(spark, data_dir, "documents")
-    labels = corpus_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out() & F.col("toxic").isNotNull())
-    model = fit_toxicity_model(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity_model(documents, corpus_table(spark, data_dir, "labels").where(~held_out()))
     return score_toxicity(documents, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -45,7 +45,8 @@ def test_toxic_texts_score_high(spark):
         return " ".join(words)
 
     rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
-    model = fit_toxicity_model(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity_model(labelled, labelled)
     new = [(i, text(i % 2)) for i in range(100)] + [(200, None), (201, "")]
     found = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
     assert all((found[i] >= 0.7) == bool(i % 2) for i in range(100))
