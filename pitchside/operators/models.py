@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.features import FEATURES, RESULTS
 from pitchside.operators.ratings import empty_frame
+from pitchside.sources.warehouse import missing_path
 
 # Served classifier settings: rounds, depth, learning rate, row and column sampling, seed.
 SERVED_TREES = {"n_trees": 200, "max_depth": 2, "learning_rate": 0.03, "subsample": 0.8, "colsample": 0.8,
@@ -74,7 +76,9 @@ class ResultClassifier:
     def load(cls, spark, path: str) -> "ResultClassifier":
         try:
             meta = json.loads(spark.read.text(f"{path}/_meta").first()[0])
-        except Exception as exc:
+        except AnalysisException as exc:
+            if not missing_path(exc):
+                raise
             raise FileNotFoundError(f"no saved result classifier at {path}") from exc
         models = {lbl: GBTClassificationModel.load(f"{path}/{lbl}") for lbl in meta["labels"]}
         return cls(models, meta["features"], meta["labels"])
@@ -121,11 +125,17 @@ def class_weights(frame: DataFrame) -> DataFrame:
         .drop("_c")
 
 
-def fixture_probs_from_sides(sides: DataFrame, key: list[str]) -> DataFrame:
-    """Averages both sides' views: home = (home W + away L)/2, draw = (D + D)/2, away = (home L + away W)/2."""
+def pair_sides(sides: DataFrame, key: list[str]) -> DataFrame:
+    """One row per match with both clubs' probabilities (h_*, a_*); matches with only one scored side are left out."""
     agg = sides.groupBy(*key).agg(
         *[F.max(F.when(F.col("is_home"), F.col(f"p_{r}"))).alias(f"h_{r}") for r in RESULTS],
         *[F.max(F.when(~F.col("is_home"), F.col(f"p_{r}"))).alias(f"a_{r}") for r in RESULTS])
+    return agg.dropna(subset=[f"{side}_{r}" for side in ("h", "a") for r in RESULTS])
+
+
+def fixture_probs_from_sides(sides: DataFrame, key: list[str]) -> DataFrame:
+    """Averages both sides' views: home = (home W + away L)/2, draw = (D + D)/2, away = (home L + away W)/2."""
+    agg = pair_sides(sides, key)
     h = (F.col("h_W") + F.col("a_L")) / 2
     d = (F.col("h_D") + F.col("a_D")) / 2
     a = (F.col("h_L") + F.col("a_W")) / 2

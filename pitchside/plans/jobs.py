@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pitchside.operators import fact as fact_ops, models, projection, quality, scoring, sentiment
 from pitchside.operators.cleaning import latest_ingest
 from pitchside.plans.context import JobContext
-from pitchside.sources import feeds, results_csv
+from pitchside.plans.ingest import missing_seasons
+from pitchside.sources import feeds
 from pitchside.sources.tables import HISTORICAL_MATCHES
 from pitchside.sources.warehouse import merge_latest
 
@@ -130,27 +131,7 @@ def train_models(spark: SparkSession, data_dir: str, holdout: int | None = None)
     history = report.stored("history", wh.write(history, "training", "historical_matches"),
                             "training.historical_matches")
 
-    parsed = results_csv.parse_results(ctx.tables.results_csv_lines)
-    results_csv.rename_strict(parsed, ctx.tables.team_name_lookup)
-    missing = parsed.join(history.select("league_id", "season").distinct(), ["league_id", "season"], "left_anti")
-    rounds = results_csv.assign_rounds(missing)
-    names = results_csv.news_to_api_names(ctx.tables.team_name_lookup)
-    rounds = rounds.join(names.select("league_id", F.col("csv_name").alias("home_team"), F.col("api_name").alias("h")),
-                         ["league_id", "home_team"]) \
-        .join(names.select("league_id", F.col("csv_name").alias("away_team"), F.col("api_name").alias("a")),
-              ["league_id", "away_team"])
-    hg, ag, season = F.col("home_goals"), F.col("away_goals"), F.col("season")
-    backfill = rounds.select(
-        F.col("id").cast("bigint").alias("id"), "league_id", F.col("round").cast("bigint").alias("matchday"),
-        F.lit("FINISHED").alias("status"), F.to_timestamp("match_date").alias("utc_date"),
-        F.lit(None).cast("bigint").alias("home_team_id"), F.col("h").alias("home_team_name"),
-        F.lit(None).cast("string").alias("home_team_short"), F.lit(None).cast("bigint").alias("away_team_id"),
-        F.col("a").alias("away_team_name"), F.lit(None).cast("string").alias("away_team_short"),
-        hg.cast("bigint").alias("score_home"), ag.cast("bigint").alias("score_away"),
-        F.when(hg > ag, "HOME_TEAM").when(hg < ag, "AWAY_TEAM").otherwise("DRAW").alias("score_winner"), season,
-        F.concat(season.cast("string"), F.lit("-"), (season + 1).cast("string")).alias("season_label"),
-        F.current_timestamp().alias("ingested_at"))
-    history = wh.write(history.unionByName(backfill), "training", "historical_matches")
+    history = wh.write(history.unionByName(missing_seasons(ctx, history)), "training", "historical_matches")
     report.add("backfill_results_csv", "ok", "training.historical_matches", history.count())
 
     ctx.tables.override("historical_matches", history)

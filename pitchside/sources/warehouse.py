@@ -1,9 +1,10 @@
 """Stored layers on plain Parquet.
 
-A table is a folder of immutable versions plus a small pointer naming the
-current one. Writers never overwrite a path they may be reading from: an
-upsert reads the current version, writes the merged rows as a new version
-and then moves the pointer (one writer per table is assumed). Slice tables
+A table is a folder of immutable versions plus a small log of finished ones,
+the latest of which is current. Writers never overwrite a path they may be
+reading from: an upsert reads the current version, writes the merged rows as a
+new version and then adds it to the log, so a writer that dies leaves the old
+version in place (one writer per table is assumed). Slice tables
 (the title-odds history) are partitioned by their slice columns and use
 dynamic partition overwrite so a rerun replaces only its own slices.
 """
@@ -21,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 from pitchside.session import checkpoint_dir, warehouse_root
 
 
-def _missing(exc: Exception) -> bool:
+def missing_path(exc: Exception) -> bool:
     text = str(exc)
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
@@ -49,9 +50,9 @@ class Warehouse:
 
     def current_version(self, layer: str, name: str) -> str | None:
         try:
-            row = self.spark.read.text(self._pointer(layer, name)).first()
+            row = self.spark.read.text(self._pointer(layer, name)).agg(F.max("value")).first()
         except AnalysisException as exc:
-            if _missing(exc):
+            if missing_path(exc):
                 return None
             raise
         return row[0] if row else None
@@ -69,7 +70,7 @@ class Warehouse:
 
     # -- writes ----------------------------------------------------------
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Full refresh: write a new version, switch the pointer, return the stored rows."""
+        """Full refresh: write a new version, log it as current, return the stored rows."""
         version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.table_dir(layer, name)}/{version}"
         writer = df.write.mode("errorifexists")
@@ -77,7 +78,7 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         (self.spark.createDataFrame([(version,)], "value string").coalesce(1)
-         .write.mode("overwrite").text(self._pointer(layer, name)))
+         .write.mode("append").text(self._pointer(layer, name)))
         return self.spark.read.parquet(path).select(*df.columns)
 
     def upsert(self, updates: DataFrame, layer: str, name: str, key: list[str],
@@ -105,7 +106,7 @@ class Warehouse:
         try:
             return self.spark.read.option("mergeSchema", "true").parquet(path)
         except AnalysisException as exc:
-            if _missing(exc):
+            if missing_path(exc):
                 return None
             raise
 
