@@ -142,8 +142,9 @@ def confirmed_links(documents: DataFrame, members: DataFrame) -> DataFrame:
 def near_duplicate_groups(documents: DataFrame, share: int = SHARE) -> DataFrame:
     """Which documents are connected by links of 75 % common five-word shingles or more.
 
-    documents: doc_id, text; other columns are ignored. Returns for each row doc_id, text_hash, n_shingles and
-    component_id, the smallest doc_id it is connected with. Texts without words, and null, are by themselves."""
+    documents: doc_id, text; other columns are ignored. Returns for each row doc_id, text_hash, n_shingles,
+    component_id, the smallest doc_id it is connected with, and root, which tells groups apart where ids are null or
+    repeat. Texts without words, and null, are by themselves."""
     rows = written(sketched(documents), "sketches")
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_hash", "bands", "sketch")).alias("first")).select("node", "first.*")
@@ -172,15 +173,15 @@ def near_duplicate_groups(documents: DataFrame, share: int = SHARE) -> DataFrame
     placed = rows.select("doc_id", "text_hash", "node", "n_shingles").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return placed.join(smallest, "root").select(
-        "doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"), "root")
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents with one row, that of the smallest doc_id, for each group of near duplicates."""
     groups = near_duplicate_groups(documents)
-    group = F.when(F.col("n_shingles") > 0, F.struct(F.col("component_id").alias("id"), F.lit(0).cast("long").alias("text"))).otherwise(
-        F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("text")))
-    kept = groups.groupBy((F.col("n_shingles") > 0).alias("words"), group.alias("group")).agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    words = F.col("n_shingles") > 0
+    kept = groups.groupBy(words.alias("words"), F.when(words, F.col("root")).otherwise(F.col("text_hash")).alias("group"),
+                          F.when(~words, F.col("doc_id")).alias("id")).agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
     return rows_of(documents, kept.select("first.*"), ["doc_id", "text_hash"])
 
 

@@ -75,6 +75,12 @@ def test_one_document_of_each_near_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 6, 7]
 
 
+def test_unlike_texts_stay_whatever_their_ids(spark):
+    rows = [(None, "one text"), (None, "another text"), (None, "a third"), (5, "of five"), (5, "of five too"), (5, None)]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter(rows)
+
+
 @pytest.mark.parametrize(("seed", "surroundings"), [(1, 4000), (2, 2)])
 def test_repeated_bytes_go(spark, seed, surroundings):
     rows = corpus(seed)
