@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.exact_dedup import first_of_equal_texts
-from pitchside.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from pitchside.llm.language_id import UNDETERMINED, fit_language_model, has_letter, identify_languages
 from pitchside.llm.near_dedup import one_of_each_group
 from pitchside.llm.packing import packed_texts
 from pitchside.llm.repeated_spans import without_repeats
@@ -16,7 +16,11 @@ from pitchside.llm.storage import corpus_table, written
 
 def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that are in no language: those without text or letters."""
-    found = identify_languages(docs, fit_language_model(docs.where(~held_out())), keep_rows=True)
+    model = fit_language_model(docs.where(~held_out()))
+    if not model.languages:
+        # nothing is labelled, so every text would be undetermined
+        return docs.where(F.udf(has_letter, "boolean")("text"))
+    found = identify_languages(docs, model, keep_rows=True)
     return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
 
 

@@ -16,3 +16,9 @@ def test_stages_hand_documents_on(spark):
     assert len(rows) > counts[0] > counts[1] > counts[2] == counts[3]
     sequences = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
     assert {p.doc_id for s in sequences for p in s.pieces} == {r.doc_id for r in docs.select("doc_id").collect()}
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "words", None), (2, "слова", None), (3, "12 34 !?", None), (4, "", None), (5, None, None)]
+    kept = corpus_pipeline.in_a_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
