@@ -1,14 +1,15 @@
 """Packing documents into training sequences of several permitted lengths.
 
 Pieces of documents go, longest first, into the open sequence that they fill best. Where none has room, a
-sequence of the least-cost length is opened; at the end each sequence shrinks to the shortest permitted
-length that holds its contents."""
+sequence is opened, of the length that costs least for each token that the pieces still to come can fill it
+with; at the end each sequence shrinks to the shortest permitted length that holds its contents."""
 
 from __future__ import annotations
 
 import os
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -38,21 +39,30 @@ def pack(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[list[int
     room: list[tuple[int, int]] = []  # (tokens left, sequence), sorted
     used: list[int] = []
     where, place = [0] * len(sizes), [0] * len(sizes)
-    left = sum(sizes)
-    for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
+    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
+    falling = [-sizes[i] for i in order]
+    total = [0, *accumulate(sizes[i] for i in order)]
+
+    def filled(length: int, at: int) -> int:
+        """Tokens in a sequence that takes piece `at` and then always the longest later piece that fits."""
+        free = length
+        while at < len(order):
+            stop = bisect_right(total, total[at] + free) - 1
+            free -= total[stop] - total[at]
+            at = bisect_left(falling, -free, stop)
+        return length - free
+
+    for n, i in enumerate(order):
         size = sizes[i]
         at = bisect_left(room, (size, -1))
         if at < len(room):
             free, k = room.pop(at)
         else:
-            # what is still to come can fill the rest of a longer sequence; what can't is waste
-            fits = [x for x in lengths if x >= size]
-            free = min(fits, key=lambda x: (cost(x) / min(x, left), x))
+            free = min((x for x in lengths if x >= size), key=lambda x: (cost(x) / filled(x, n), x))
             k = len(used)
             used.append(0)
         where[i], place[i] = k, used[k]
         used[k] += size
-        left -= size
         if free > size:
             insort(room, (free - size, k))
     return where, place, [lengths[bisect_left(lengths, x)] for x in used]

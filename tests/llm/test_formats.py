@@ -96,3 +96,14 @@ def test_packing_keeps_every_token(spark):
 def test_best_fit_uses_the_tightest_room():
     where, _, lengths = pack([4096, 3000, 2000, 1096, 40], (1024, 2048, 4096))
     assert where[3] == where[1] and lengths[where[0]] == 4096 and where[4] == where[2] and lengths[where[2]] == 2048
+
+
+def test_a_longer_sequence_is_opened_where_pieces_fill_it_better():
+    assert pack([700] * 50, (1024, 2048, 4096))[2] == [4096] * 10
+    assert pack([700] * 2, (1024, 2048, 4096))[2] == [1024] * 2
+
+
+def test_a_sequence_shrinks_when_its_pieces_went_elsewhere():
+    # 1500 could be filled up with 1300 and 600, but both fit better elsewhere
+    where, _, lengths = pack([3300, 2700, 1500, 1300, 600], (1024, 2048, 4096))
+    assert where == [0, 1, 2, 1, 0] and lengths == [4096, 4096, 2048]
