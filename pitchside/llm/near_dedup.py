@@ -27,6 +27,12 @@ SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
 #: Estimated similarity from which two documents of a bucket may belong to one cluster.
 POSSIBLE = 0.45
+#: From this one on, whatever is a near duplicate of the one is possibly similar to the other, so one stands for both.
+ALIKE = 0.8
+#: Estimates for near duplicates are hardly ever lower.
+DIRECT = 0.55
+#: Members of buckets compared in one task; a bucket is never parted.
+MEMBERS = 200_000
 #: Texts compared in one task. Greater clusters are shared out, with some texts in every share.
 SHARE = 1_000
 IN_EVERY_SHARE = 32
@@ -83,17 +89,62 @@ def differing_bits(one: Column, other: Column) -> Column:
     return F.aggregate(F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
 
 
+def links_in_bucket(nodes: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all possibly similar nodes of a bucket.
+
+    One after the other is held against all that are left, and those alike to it need no turn of their own."""
+    left, component, links = np.arange(nodes.size), np.arange(nodes.size), []
+    while left.size > 1 and (component[left] != component[left[0]]).any():
+        i, own, left, sketches = left[0], sketches[0], left[1:], sketches[1:]
+        bits = np.bitwise_count(sketches ^ own).sum(1, dtype=np.int64)
+        alike = bits <= most_bits(ALIKE)
+        close = left[bits <= most_bits(POSSIBLE if alike.any() else DIRECT)]
+        found, first = np.unique(component[close], return_index=True)
+        links += [(nodes[i], nodes[close[k]]) for c, k in zip(found, first, strict=True) if c != component[i]]
+        if found.size:
+            component[np.isin(component, found)] = component[i]
+        if alike.any():
+            left, sketches = left[~alike], sketches[~alike]
+    return links
+
+
+def links_of_the_rest(rest: DataFrame) -> DataFrame:
+    """rest: bucket, node, sketch. Links (a, b) within each bucket."""
+    rest = written(rest, "bucket-members")
+    groups = rest.count() // MEMBERS + 1
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("bucket").combine_chunks()
+        bucket, nodes = table["bucket"].to_numpy(), table["node"].to_numpy()
+        sketches = table["sketch"].combine_chunks().flatten().to_numpy().reshape(nodes.size, -1)
+        bounds = np.concatenate([[0], np.flatnonzero(np.diff(bucket)) + 1, [nodes.size]])
+        links = [x for k in np.flatnonzero(np.diff(bounds) > 1) for x in
+                 links_in_bucket(nodes[bounds[k] : bounds[k + 1]], sketches[bounds[k] : bounds[k + 1]])]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return rest.groupBy(F.pmod(F.xxhash64("bucket"), F.lit(groups))).applyInArrow(link, "a long, b long")
+
+
 def candidate_clusters(nodes: DataFrame) -> DataFrame:
     """node and cluster of all nodes that are possibly similar to another one.
 
-    In each bucket, all nodes are held against its least and its greatest node, so links grow with the rows."""
+    In each bucket, all nodes are held against its least and its greatest node, so links grow with the rows.
+    Those that are not alike to either are then compared with each other."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("greatest")).where("least < greatest")
-    pairs = members.join(shared, "bucket").select("node", F.explode(F.array("least", "greatest")).alias("hub")).where("node <> hub").distinct()
+    together = members.join(shared, "bucket")
+    pairs = together.select("node", F.explode(F.array("least", "greatest")).alias("hub")).where("node <> hub").distinct()
     sketches = nodes.select("node", "sketch")
     held = pairs.join(sketches, "node").join(sketches.select(F.col("node").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
-    close = held.where(differing_bits(F.col("sketch"), F.col("hub_sketch")) <= most_bits(POSSIBLE))
-    return connected(close.select(F.col("node").alias("a"), F.col("hub").alias("b"))).withColumnRenamed("root", "cluster")
+    bits = differing_bits(F.col("sketch"), F.col("hub_sketch"))
+    close = written(held.select("node", "hub", bits.alias("bits")).where(F.col("bits") <= most_bits(POSSIBLE)), "hub-links")
+    alike = close.where(F.col("bits") <= most_bits(ALIKE))
+    rest = together.where("least < node and node < greatest")
+    for hub in ("least", "greatest"):
+        rest = rest.join(alike.select("node", F.col("hub").alias(hub)), ["node", hub], "left_anti")
+    links = close.select(F.col("node").alias("a"), F.col("hub").alias("b")).unionByName(
+        links_of_the_rest(rest.select("bucket", "node").join(sketches, "node")))
+    return connected(links).withColumnRenamed("root", "cluster")
 
 
 def links_within(texts: pa.Array, labels: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int]]:

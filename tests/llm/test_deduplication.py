@@ -1,5 +1,6 @@
 """Deduplication against brute force over small corpora with odd rows."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -8,7 +9,7 @@ import pytest
 from texts import SCHEMA, corpus
 
 from pitchside.llm.exact_dedup import deduplicate, first_of_equal_texts, new_index
-from pitchside.llm.near_dedup import near_duplicate_groups, one_of_each_group
+from pitchside.llm.near_dedup import candidate_clusters, near_duplicate_groups, one_of_each_group
 from pitchside.llm.repeated_spans import without_repeats
 from pitchside.llm.suffix_arrays import common_prefixes, suffix_array
 
@@ -75,6 +76,14 @@ def test_one_document_of_each_near_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 6, 7]
 
 
+def test_like_nodes_meet_in_a_bucket_with_unlike_hubs(spark):
+    draw = random.Random(1)
+    least, greatest, one, other = ([draw.getrandbits(63) for _ in range(8)] for _ in range(4))
+    rows = [(1, least), (2, one), (3, other), (4, [one[0] ^ 5, *one[1:]]), (5, greatest)]
+    nodes = spark.createDataFrame([(node, [7], sketch) for node, sketch in rows], "node long, bands array<long>, sketch array<long>")
+    assert sorted(map(tuple, candidate_clusters(nodes).collect())) == [(2, 2), (4, 2)]
+
+
 def test_unlike_texts_stay_whatever_their_ids(spark):
     rows = [(None, "one text"), (None, "another text"), (None, "a third"), (5, "of five"), (5, "of five too"), (5, None)]
     kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
