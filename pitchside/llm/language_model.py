@@ -31,11 +31,11 @@ from pitchside.llm.storage import corpus_table, shared_path, text_or_empty
 from pitchside.llm.textarrays import SpanHash, blocks, byte_values, packed
 
 #: Text whose words are sorted at once.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 #: Text that is hashed at once; longer texts are cut at white space.
 PIECE_BYTES = 2_000_000
 #: Training tokens whose pairs make up one shard.
-SHARD_TOKENS = 8_000_000
+SHARD_TOKENS = 3_000_000
 #: A word is frequent if it makes up this share of all tokens, so there are at most 2**20 such words.
 FREQUENT = 2**-20
 TRUST = 0.75
