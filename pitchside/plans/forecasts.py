@@ -9,7 +9,6 @@ from pitchside.functions import forecast as fc
 from pitchside.operators import evaluation, projection, standings, views
 from pitchside.operators.cleaning import LIVE_SEASON, latest_by, latest_ingest, latest_live_rows
 from pitchside.plans.context import JobContext
-from pitchside.sources.warehouse import merge_latest
 
 FORECAST_COLS = ["match_id", "league_id", "season", "matchday", "utc_date", "home_team_name", "away_team_name",
                  "p_home", "p_draw", "p_away", "model_version", "predicted_at"]
@@ -26,9 +25,7 @@ def record_fixture_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest forecast per live fixture; the stored table is upserted by match id."""
     ctx = JobContext(spark, data_dir)
     runs = ctx.tables.fixture_forecasts.select(*FORECAST_COLS)
-    stored = ctx.warehouse.read("gold", "fixture_predictions")
-    merged = merge_latest(stored, runs, ["league_id", "match_id"], [F.col("predicted_at").desc()])
-    ctx.warehouse.write(merged, "gold", "fixture_predictions")
+    ctx.warehouse.merge(runs, "gold", "fixture_predictions", ["league_id", "match_id"], "predicted_at")
     return latest_by(runs, ["league_id", "match_id"], [F.col("predicted_at").desc()])
 
 

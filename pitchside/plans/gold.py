@@ -37,10 +37,7 @@ def attribute_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current score per article url; the stored score table is upserted by url."""
     ctx = JobContext(spark, data_dir)
-    from pitchside.sources.warehouse import merge_latest
-    merged = merge_latest(ctx.warehouse.read("silver", "sentiment_scores"), ctx.current_scores,
-                          ["article_url"], [F.col("scored_at").desc()])
-    ctx.warehouse.write(merged, "silver", "sentiment_scores")
+    ctx.warehouse.merge(ctx.current_scores, "silver", "sentiment_scores", ["article_url"], "scored_at")
     return ctx.current_scores
 
 
@@ -152,7 +149,6 @@ def article_share_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score silver articles that have no stored score; the score table is upserted by url."""
     from pitchside.operators import scoring
-    from pitchside.sources.warehouse import merge_latest
     ctx = JobContext(spark, data_dir)
     todo = sentiment.unscored(ctx.silver_articles, ctx.tables.sentiment_scores)
     texts = sentiment.scorer_text(todo).dropDuplicates(["article_url"])
@@ -163,8 +159,7 @@ def score_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     known = stored.join(texts.select("article_url"), "article_url", "left_semi")
     scored = scoring.scored_rows(texts.join(known.select("article_url"), "article_url", "left_anti"))
     new = cut_lineage(known.select(*scored.columns).unionByName(scored))
-    merged = merge_latest(stored, new, ["article_url"], [F.col("scored_at").desc()])
-    ctx.warehouse.write(merged, "silver", "sentiment_scores")
+    ctx.warehouse.merge(new, "silver", "sentiment_scores", ["article_url"], "scored_at", landed=ctx.current_scores)
     return new
 
 

@@ -16,7 +16,7 @@ from pitchside.operators.features import FEATURES, RESULTS
 from pitchside.operators.ratings import replay_elo as replay
 from pitchside.plans.context import JobContext
 from pitchside.plans.ratings import elo_fixture_probs
-from pitchside.sources.warehouse import cut_lineage, merge_latest
+from pitchside.sources.warehouse import cut_lineage
 
 BLEND_VERSION = "pitchside-blend-1"
 CLASSIFIER = "result_classifier"
@@ -109,9 +109,7 @@ def forecast_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("home_team").alias("home_team_name"), F.col("away_team").alias("away_team_name"),
         "p_home", "p_draw", "p_away", F.lit(BLEND_VERSION).alias("model_version"),
         F.current_timestamp().alias("predicted_at"))
-    stored = ctx.warehouse.read("gold", "fixture_predictions")
-    merged = merge_latest(stored, out, key, [F.col("predicted_at").desc()])
-    table = ctx.warehouse.write(merged, "gold", "fixture_predictions")
+    table = ctx.warehouse.merge(out, "gold", "fixture_predictions", key, "predicted_at")
     return table.join(fixtures.select(*key), key, "left_semi")
 
 

@@ -1,32 +1,61 @@
 """Stored layers on plain Parquet.
 
-A table is a folder of immutable versions plus a small log of finished ones,
-the latest of which is current. Writers never overwrite a path they may be
-reading from: an upsert reads the current version, writes the merged rows as a
-new version and then adds it to the log, so a writer that dies leaves the old
-version in place (one writer per table is assumed). Slice tables
-(the title-odds history) are partitioned by their slice columns and use
+The warehouse has one log. A line of it makes a version of one table current and names the folders
+that hold it; lines written together take effect together, so several tables can be published at
+once. Writers never touch files that a version names: a writer that dies leaves the old version in
+place, and readers keep what they opened (one writer per table is assumed).
+
+Tables that are merged by key are split into parts by a hash of the key. A merge finds the parts in
+which rows really change and writes only those anew; the new version names the other parts where
+they lie. Slice tables (the title-odds history) are partitioned by their slice columns and use
 dynamic partition overwrite so a rerun replaces only its own slices.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import time
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from pitchside.session import checkpoint_dir, warehouse_root
 
+#: Rows that a part of a keyed table is laid out for, and the least number of parts.
+ROWS_PER_PART = 1_000_000
+LEAST_PARTS = 16
+
 
 def missing_path(exc: Exception) -> bool:
     text = str(exc)
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
+@dataclass(frozen=True)
+class Version:
+    """A version of a table: its folders by part (one folder under part 0 for a table without parts)."""
+    table: str
+    version: str
+    schema: str
+    parts: int
+    folders: dict[int, str] = field(hash=False)
+
+    def line(self) -> str:
+        # table and version come first, so that the latest line of a table is the greatest
+        return json.dumps({"table": self.table, "version": self.version, "schema": self.schema, "parts": self.parts,
+                           "folders": list(self.folders.items())})
+
+    @classmethod
+    def of(cls, line: str) -> "Version":
+        values = json.loads(line)
+        return cls(**dict(values, folders={part: folder for part, folder in values["folders"]}))
+
+
 class Warehouse:
     """Versioned Parquet tables under one root folder."""
 
@@ -41,58 +70,110 @@ class Warehouse:
         tag = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:8]
         return cls(spark, f"{warehouse_root(spark)}/{name}-{tag}")
 
-    # -- paths -----------------------------------------------------------
+    # -- versions ----------------------------------------------------------
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _pointer(self, layer: str, name: str) -> str:
-        return f"{self.table_dir(layer, name)}/_current"
-
-    def current_version(self, layer: str, name: str) -> str | None:
+    def _lines(self, layer: str, name: str) -> DataFrame | None:
         try:
-            row = self.spark.read.text(self._pointer(layer, name)).agg(F.max("value")).first()
+            return self.spark.read.text(f"{self.root}/_log").filter(
+                F.col("value").startswith(json.dumps({"table": f"{layer}/{name}"})[:-1] + ","))
         except AnalysisException as exc:
             if missing_path(exc):
                 return None
             raise
-        return row[0] if row else None
+
+    def current(self, layer: str, name: str) -> Version | None:
+        lines = self._lines(layer, name)
+        line = lines.agg(F.max("value")).first()[0] if lines is not None else None
+        return Version.of(line) if line else None
+
+    def publish(self, *versions: Version) -> None:
+        """Makes versions current, all at once: they are written to the log as one file."""
+        (self.spark.createDataFrame([(v.line(),) for v in versions], "value string").coalesce(1)
+         .write.mode("append").text(f"{self.root}/_log"))
+
+    def unused_folders(self, layer: str, name: str, keep: int = 2) -> list[str]:
+        """Folders that none of the last `keep` versions of a table needs. Their owner may delete them."""
+        lines = self._lines(layer, name)
+        versions = sorted((Version.of(r[0]) for r in lines.collect()), key=lambda v: v.version) if lines is not None else []
+        needed = {folder for v in versions[-keep:] for folder in v.folders.values()}
+        return sorted({folder for v in versions for folder in v.folders.values()} - needed)
 
     # -- reads -----------------------------------------------------------
+    def open(self, version: Version, parts: list[int] | None = None) -> DataFrame:
+        """The rows of a version, or of some of its parts. Columns that older files lack are null."""
+        schema = T.StructType.fromJson(json.loads(version.schema))
+        folders = [f for part, f in version.folders.items() if parts is None or part in parts]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def read(self, layer: str, name: str, schema=None) -> DataFrame | None:
         """Current version of a table; an absent table is empty (with a schema) or None."""
-        version = self.current_version(layer, name)
+        version = self.current(layer, name)
         if version is None:
             return self.spark.createDataFrame([], schema) if schema is not None else None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(f"{self.table_dir(layer, name)}/{version}")
+        return self.open(version)
 
     # -- writes ----------------------------------------------------------
-    def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Full refresh: write a new version, log it as current, return the stored rows."""
-        version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(layer, name)}/{version}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        (self.spark.createDataFrame([(version,)], "value string").coalesce(1)
-         .write.mode("append").text(self._pointer(layer, name)))
-        return self.spark.read.parquet(path).select(*df.columns)
-
-    def upsert(self, updates: DataFrame, layer: str, name: str, key: list[str],
-               order: list, stored: DataFrame | None = None) -> DataFrame:
-        """Merge ``updates`` into the stored table: per key the greatest ``order`` wins.
-
-        ``order`` lists sort expressions (descending priority). Updates win an
-        exact tie because they carry a higher source rank. ``stored``
-        overrides the warehouse copy (a landed table used as the current state).
-        """
-        if stored is None:
-            stored = self.read(layer, name)
-        merged = merge_latest(stored, updates, key, order)
-        return self.write(merged, layer, name)
+    def _new(self, layer: str, name: str, df: DataFrame, parts: int, folders: dict[int, str]) -> Version:
+        return Version(f"{layer}/{name}", f"v{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}", df.schema.json(), parts, folders)
+
+    def stage(self, df: DataFrame, layer: str, name: str) -> Version:
+        """Writes all rows of a table as a version that is not yet current."""
+        folder = f"{self.table_dir(layer, name)}/{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        return self._new(layer, name, df, 0, {0: folder})
+
+    def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Full refresh: a new current version; returns the stored rows."""
+        version = self.stage(df, layer, name)
+        self.publish(version)
+        return self.open(version)
+
+    def stage_merge(self, updates: DataFrame, layer: str, name: str, key: list[str], newest: str,
+                    landed: DataFrame | None = None, updates_win: bool = False) -> Version:
+        """Merges rows into a table by key, as a version that is not yet current.
+
+        Of the rows of a key the one with the greatest `newest` stays; on a tie updates beat stored rows and
+        stored ones beat `landed`, another copy of the table that is merged in. With updates_win, updates
+        always beat the others. Keys must not be null. Parts without a changed row are taken over as they are."""
+        columns, current = updates.columns, self.current(layer, name)
+        given = updates.select(*columns, F.lit(2).alias("_from"))
+        if landed is not None:
+            given = landed.select(*columns, F.lit(0).alias("_from")).unionByName(given)
+        if current is not None and not current.parts:  # rows of a table without parts are dealt out anew
+            given, current = self.open(current).select(*columns, F.lit(1).alias("_from")).unionByName(given), None
+        always = (F.col("_from") == 2) & F.lit(updates_win)
+        first = Window.partitionBy(*key).orderBy(always.desc(), F.col(newest).desc(), F.col("_from").desc())
+        changed = given.withColumn("_rank", F.row_number().over(first)).filter("_rank = 1")
+        if current is not None:
+            content = F.xxhash64(*columns, *[F.isnull(c) for c in columns])
+            stored = self.open(current).select(*key, F.col(newest).alias("_newest"), content.alias("_stored"))
+            newer = F.col(newest) > F.col("_newest")
+            ahead = always | newer | ((F.col("_from") == 2) & (F.col(newest) == F.col("_newest")))
+            changed = changed.withColumn("_own", content).join(stored, key, "left").filter(
+                F.col("_stored").isNull() | (ahead & (F.col("_stored") != F.col("_own"))))
+        changed = changed.select(*columns).persist()
+        parts = current.parts if current else max(LEAST_PARTS, 1 << (changed.count() // ROWS_PER_PART).bit_length())
+        part = F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in key]), F.lit(parts)).cast("int").alias("part")
+        touched = sorted(r[0] for r in changed.select(part).distinct().collect())
+        folders = dict(current.folders) if current else {}
+        if touched:
+            kept = self.open(current, touched).select(*columns).join(changed.select(*key), key, "left_anti") if current else changed.limit(0)
+            folder = f"{self.table_dir(layer, name)}/{uuid.uuid4().hex}"
+            changed.unionByName(kept).select("*", part).repartition("part").write.partitionBy("part").parquet(folder)
+            folders |= {number: f"{folder}/part={number}" for number in touched}
+        changed.unpersist()
+        return self._new(layer, name, updates, parts, folders)
+
+    def merge(self, updates: DataFrame, layer: str, name: str, key: list[str], newest: str,
+              landed: DataFrame | None = None, updates_win: bool = False) -> DataFrame:
+        """Merges rows into a table by key (see stage_merge); returns the stored rows."""
+        version = self.stage_merge(updates, layer, name, key, newest, landed, updates_win)
+        self.publish(version)
+        return self.open(version)
 
     def write_slices(self, df: DataFrame, layer: str, name: str, slice_cols: list[str]) -> DataFrame:
         """Replace only the slices present in ``df``; other slices stay as stored."""

@@ -1,12 +1,13 @@
 """Stored tables: versions, and history that several jobs add to in any order."""
 
 import tempfile
+from pathlib import Path
 
 import pytest
 
 from pitchside.operators.models import pair_sides
 from pitchside.plans.context import JobContext
-from pitchside.plans.ingest import backfill_results_csv, ingest_history_feed
+from pitchside.plans.ingest import backfill_results_csv, ingest_history_feed, ingest_match_feed, ingest_news
 from pitchside.session import WAREHOUSE_CONF
 from pitchside.sources.warehouse import Warehouse
 
@@ -29,9 +30,46 @@ def test_last_finished_version_is_current(spark):
     for n in (3, 5, 2):
         warehouse.write(spark.range(n), "layer", "numbers")
         assert warehouse.read("layer", "numbers").count() == n
-    # a writer that died before it logged its version
-    spark.range(9).write.parquet(warehouse.table_dir("layer", "numbers") + "/v9999999999999-unfinished")
+    # a writer that died before it published its version
+    unfinished = warehouse.stage(spark.range(9), "layer", "numbers")
     assert warehouse.read("layer", "numbers").count() == 2
+    warehouse.publish(unfinished, warehouse.stage(spark.range(4), "layer", "others"))
+    assert (warehouse.read("layer", "numbers").count(), warehouse.read("layer", "others").count()) == (9, 4)
+    assert len(warehouse.unused_folders("layer", "numbers", keep=1)) == 3
+
+
+def test_merge_writes_only_touched_parts(spark):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-"))
+    schema = "id long, league_id long, name string, seen long"
+
+    def merge(given, **options):
+        warehouse.merge(spark.createDataFrame(given, schema), "layer", "clubs", ["league_id", "id"], "seen", **options)
+        version = warehouse.current("layer", "clubs")
+        return {(r.league_id, r.id): r.name for r in warehouse.open(version).collect()}, version.folders
+
+    rows, folders = merge([(i, 0, "a", 5) for i in range(200)])
+    assert len(rows) == 200 and len(folders) > 10
+    # older rows lose, equally old ones win, new keys are added, and what is not in the batch stays
+    later, moved = merge([(1, 0, "older", 4), (2, 0, "same time", 5), (2, 0, "older", 1), (500, 1, "new", 1)])
+    assert later == rows | {(0, 2): "same time", (1, 500): "new"}
+    assert 1 <= sum(moved[part] != folders.get(part) for part in moved) <= 2
+    # the same batch again, or a landed copy that is no newer, changes no file
+    again = merge([(2, 0, "same time", 5)], landed=spark.createDataFrame([(3, 0, "landed", 5)], schema))
+    assert again == (later, moved)
+    assert merge([(4, 0, "older", 1)], updates_win=True)[0] == later | {(0, 4): "older"}
+
+
+def test_articles_and_matches_outlive_their_payloads(spark, sf0001, tmp_path, empty_warehouse):
+    for table in Path(sf0001).glob("*.parquet"):
+        (tmp_path / table.name).symlink_to(table)
+    payloads, matches, news = (str(tmp_path / f"{name}.parquet") for name in ("feed_payloads", "raw_matches", "raw_news_articles"))
+    first = {job: rows(job(spark, str(tmp_path))) for job in (ingest_news, ingest_match_feed)}
+    for path in (payloads, matches, news):
+        empty = spark.read.parquet(path).limit(0).toPandas()
+        Path(path).unlink()
+        spark.createDataFrame(empty, spark.read.parquet(str(Path(sf0001) / Path(path).name)).schema).write.parquet(path)
+    for job, found in first.items():
+        assert found and rows(job(spark, str(tmp_path))) == found
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])
