@@ -164,17 +164,24 @@ def project_title_race(spark: SparkSession, data_dir: str, n: int = projection.N
                        seed: int = 0) -> DataFrame:
     """Monte Carlo final-table projection per league; stored as latest predictions and appended to history."""
     ctx = JobContext(spark, data_dir)
-    _, finishes = _scenarios(ctx, n, seed)
-    proj = projection.season_projection(finishes, n)
-    stored = ctx.warehouse.write(proj, "gold", "title_predictions")
+    stored = ctx.warehouse.write(title_projection(ctx, n, seed), "gold", "title_predictions")
+    ctx.warehouse.write_slices(title_run(ctx, stored), "gold", "title_prediction_history", SLICE)
+    return stored
+
+
+def title_projection(ctx: JobContext, n: int = projection.N_SCENARIOS, seed: int = 0) -> DataFrame:
+    """Title, top-four and relegation chances from the layers of a job."""
+    return projection.season_projection(_scenarios(ctx, n, seed)[1], n)
+
+
+def title_run(ctx: JobContext, stored: DataFrame) -> DataFrame:
+    """A projection as a run of the title history, under the latest matchweek played."""
     week = ctx.silver_matches.groupBy("league_id").agg(F.max("matchday").cast("int").alias("matchweek"))
-    run = stored.join(week, "league_id", "left").select(
+    return stored.join(week, "league_id", "left").select(
         "league_id", F.lit(LIVE_SEASON).cast("int").alias("season"), "matchweek",
         F.lit(PROJECTION_VERSION).alias("model_version"), "team_name", "win_probability", "avg_final_points",
         "avg_final_rank", "simulations_won", "total_simulations", "top4_probability", "relegation_probability",
         "points_p10", "points_p90", F.current_timestamp().alias("scored_at"))
-    ctx.warehouse.write_slices(run, "gold", "title_prediction_history", SLICE)
-    return stored
 
 
 def finish_position_distribution(spark: SparkSession, data_dir: str, n: int = projection.N_SCENARIOS,

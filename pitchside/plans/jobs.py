@@ -2,22 +2,24 @@
 
 Each step writes its layer to the warehouse and the next step reads what was
 written, which cuts lineage at layer boundaries (a lost executor recomputes
-from the stored layer, not from the raw landings). Both jobs return a run
-report: one row per step with its status, table and row count.
+from the stored layer, not from the raw landings).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.operators import fact as fact_ops, models, projection, quality, scoring, sentiment
-from pitchside.operators.cleaning import latest_ingest
+from pitchside.operators import models, projection, scoring, sentiment
 from pitchside.plans.context import JobContext
+from pitchside.plans.forecasts import SLICE, title_projection, title_run
 from pitchside.plans.ingest import missing_seasons
+from pitchside.plans.models import blended_forecasts, classifier_path
+from pitchside.plans.quality import suite_results
 from pitchside.sources import feeds
 from pitchside.sources.tables import HISTORICAL_MATCHES
-from pitchside.sources.warehouse import merge_latest
 
 REPORT_SCHEMA = "step string, status string, table_name string, row_count bigint, detail string"
 
@@ -38,82 +40,69 @@ class RunReport:
         return self.spark.createDataFrame(self.rows, REPORT_SCHEMA)
 
 
-def _failures(results: DataFrame) -> str:
-    bad = results.filter(~F.col("passed")).select("league_id", "check_name", "failing_rows").collect()
-    return "; ".join(f"league {r[0]} {r[1]}: {r[2]}" for r in bad)
+# Layers of the weekly refresh in the order in which they are built, and the tables that hold them.
+LAYERS = {
+    "silver_matches": ("silver", "matches"), "silver_fixtures": ("silver", "fixtures"),
+    "silver_articles": ("silver", "news_articles"), "article_teams": ("silver", "article_teams"),
+    "new_scores": ("silver", "sentiment_scores"), "dim_team": ("gold", "dim_team"),
+    "dim_matchweek": ("gold", "dim_matchweek"), "team_week_fact": ("gold", "fact_team_sentiment_performance"),
+    "fixture_forecasts": ("gold", "fixture_predictions"), "title_odds": ("gold", "title_predictions"),
+}
 
 
-def refresh_matchweek(spark: SparkSession, data_dir: str, halt_on_gate_failure: bool = True,
-                      halt_on_test_failure: bool = True, raise_on_halt: bool = False,
+def refresh_matchweek(spark: SparkSession, data_dir: str, force: bool = False,
                       scenarios: int = projection.N_SCENARIOS) -> DataFrame:
-    """Weekly refresh: gates, silver, scoring of new articles, gold, forecasts, projection, checks.
+    """Weekly refresh: builds every layer from the ones before it, tests them all and publishes them together.
 
-    All gate checks run before the job decides to halt; with the default
-    settings a failing gate stops the refresh before anything is written.
-    """
-    from pitchside.plans import forecasts as fplans, models as mplans
+    Nothing is published if a test that halts fails in any league, unless forced; earlier tables then stay
+    current. Each layer is written once, and the steps after it read what was written. Results of the tests
+    are stored either way. Returns the rows of each layer per league and whether they were published."""
     ctx = JobContext(spark, data_dir)
-    wh = ctx.warehouse
-    report = RunReport(spark)
-
-    match_gate = quality.match_gate(latest_ingest(ctx.tables.raw_matches, ["league_id", "id"]),
-                                     ctx.tables.team_name_lookup).persist()
-    news_gate = quality.news_gate(latest_ingest(ctx.tables.raw_news_articles, ["league_id", "url"]),
-                                  ctx.tables.team_name_lookup).persist()
-    gate_failed = False
-    for name, res in (("validate_match_gate", match_gate), ("validate_news_gate", news_gate)):
-        detail = _failures(res)
-        report.add(name, "failed" if detail else "passed", None, res.count(), detail)
-        gate_failed = gate_failed or bool(detail)
-    if gate_failed and halt_on_gate_failure:
-        report.add("refresh", "halted", detail="a gate failed; nothing was written")
-        if raise_on_halt:
-            raise quality.QualityGateError([r.asDict() for r in match_gate.unionByName(news_gate)
-                                            .filter(~F.col("passed")).collect()])
-        return report.frame()
-
-    silver_matches = report.stored("silver_matches", wh.write(ctx.silver_matches, "silver", "matches"),
-                                   "silver.matches")
-    fixtures = report.stored("silver_fixtures", wh.write(ctx.silver_fixtures, "silver", "fixtures"), "silver.fixtures")
-    articles = report.stored("silver_articles", wh.write(ctx.silver_articles, "silver", "news_articles"),
-                             "silver.news_articles")
-
-    stored_scores = wh.read("silver", "sentiment_scores")
-    if stored_scores is None:
-        stored_scores = ctx.current_scores
-    todo = sentiment.scorer_text(sentiment.unscored(articles, stored_scores)).dropDuplicates(["article_url"])
-    new_scores = scoring.scored_rows(todo)
-    scores = wh.write(merge_latest(stored_scores, new_scores, ["article_url"], [F.col("scored_at").desc()]),
-                      "silver", "sentiment_scores")
-    report.stored("score_new_articles", scores, "silver.sentiment_scores")
-
-    from pitchside.operators.attribution import attribute_articles
-    attributed = wh.write(attribute_articles(articles, ctx.tables.team_aliases, fixtures), "silver", "article_teams")
-    report.stored("attribute_articles", attributed, "silver.article_teams")
-    dim_team = report.stored("dim_team", wh.write(ctx.dim_team, "gold", "dim_team"), "gold.dim_team")
-    dim_week = report.stored("dim_matchweek", wh.write(ctx.dim_matchweek, "gold", "dim_matchweek"),
-                             "gold.dim_matchweek")
-    tws = sentiment.team_week_sentiment(attributed, scores)
-    fact = wh.write(fact_ops.team_week_fact(silver_matches, tws, dim_team, dim_week), "gold",
-                    "fact_team_sentiment_performance")
-    report.stored("team_week_fact", fact, "gold.fact_team_sentiment_performance")
-
-    forecasts = mplans.forecast_fixtures(spark, data_dir)
-    report.stored("forecast_fixtures", forecasts, "gold.fixture_predictions")
-    projected = fplans.project_title_race(spark, data_dir, n=scenarios)
-    report.stored("project_title_race", projected, "gold.title_predictions")
-
-    tests = quality.gold_suite(silver_matches, articles, attributed, fact, dim_team, dim_week,
-                               ctx.tables.raw_matches.select("league_id").distinct())
-    detail = _failures(tests)
-    report.add("quality_gold_suite", "failed" if detail else "passed", None, tests.count(), detail)
-    if detail and halt_on_test_failure:
-        report.add("refresh", "halted", detail="model tests failed after the gold build")
-        if raise_on_halt:
-            raise quality.QualityGateError([r.asDict() for r in tests.filter(~F.col("passed")).collect()])
-        return report.frame()
-    report.add("refresh", "completed")
-    return report.frame()
+    wh, staged, layers = ctx.warehouse, {}, {}
+
+    def layer(name: str, df: DataFrame) -> DataFrame:
+        staged[name] = wh.stage(df, *LAYERS[name])
+        layers[name] = wh.open(staged[name])
+        return layers[name]
+
+    ctx.silver_matches = layer("silver_matches", ctx.silver_matches)
+    ctx.silver_fixtures = layer("silver_fixtures", ctx.silver_fixtures)
+    ctx.silver_articles = layer("silver_articles", ctx.silver_articles)
+    ctx.attributed = layer("article_teams", ctx.attributed)
+
+    todo = sentiment.unscored(ctx.silver_articles, ctx.tables.sentiment_scores)
+    texts = sentiment.scorer_text(todo).dropDuplicates(["article_url"])
+    earlier = wh.read(*LAYERS["new_scores"])
+    if earlier is not None:  # what an earlier run scored keeps its score
+        texts = texts.join(earlier.select("article_url"), "article_url", "left_anti")
+    staged["new_scores"] = wh.stage_merge(scoring.scored_rows(texts), *LAYERS["new_scores"], ["article_url"], "scored_at",
+                                          landed=ctx.current_scores)
+    ctx.current_scores = wh.open(staged["new_scores"])
+    layers["new_scores"] = todo.join(ctx.current_scores, "article_url", "left_semi")
+
+    ctx.dim_team = layer("dim_team", ctx.dim_team)
+    ctx.dim_matchweek = layer("dim_matchweek", ctx.dim_matchweek)
+    ctx.fact = layer("team_week_fact", ctx.fact)
+
+    key = ["league_id", "match_id"]
+    staged["fixture_forecasts"] = wh.stage_merge(blended_forecasts(ctx), *LAYERS["fixture_forecasts"], key, "predicted_at",
+                                                 landed=ctx.stored_forecasts)
+    forecasts = wh.open(staged["fixture_forecasts"])
+    ctx.stored_forecasts = layers["fixture_forecasts"] = forecasts.join(ctx.remaining.select(*key), key, "left_semi")
+    run = title_run(ctx, layer("title_odds", title_projection(ctx, scenarios)))
+
+    ctx.tables.override("fixture_forecasts", forecasts)
+    ctx.tables.override("title_odds_history", ctx.tables.title_odds_history.unionByName(run.select(*ctx.tables.title_odds_history.columns)))
+    results = wh.write(suite_results(ctx), "quality", "refresh_results")
+    published = force or results.filter("halts").isEmpty()
+    if published:
+        wh.publish(*staged.values())
+        wh.write_slices(run, "gold", "title_prediction_history", SLICE)
+
+    counts = [df.groupBy("league_id").agg(F.count("*").alias("rows")).withColumn("layer", F.lit(name)) for name, df in layers.items()]
+    leagues = ctx.tables.raw_matches.select("league_id").distinct().withColumn("layer", F.explode(F.array(*[F.lit(name) for name in LAYERS])))
+    return leagues.join(reduce(DataFrame.unionByName, counts), ["league_id", "layer"], "left").select(
+        "league_id", "layer", F.coalesce("rows", F.lit(0)).alias("rows"), F.lit(published).alias("published"))
 
 
 def train_models(spark: SparkSession, data_dir: str, holdout: int | None = None) -> DataFrame:
@@ -126,12 +115,10 @@ def train_models(spark: SparkSession, data_dir: str, holdout: int | None = None)
 
     rows, rejects = feeds.read_history_feed(ctx.tables.feed_payloads, "history")
     wh.write(rejects, "bronze", "history_feed_rejects")
-    history = merge_latest(ctx.tables.historical_matches, rows.select(*HISTORICAL_MATCHES.fieldNames()),
-                           ["league_id", "id"], [F.col("ingested_at").desc()])
-    history = report.stored("history", wh.write(history, "training", "historical_matches"),
+    table = ("training", "historical_matches", ["league_id", "id"], "ingested_at")
+    history = report.stored("history", wh.merge(rows.select(*HISTORICAL_MATCHES.fieldNames()), *table, landed=ctx.tables.historical_matches),
                             "training.historical_matches")
-
-    history = wh.write(history.unionByName(missing_seasons(ctx, history)), "training", "historical_matches")
+    history = wh.merge(missing_seasons(ctx, history), *table)
     report.add("backfill_results_csv", "ok", "training.historical_matches", history.count())
 
     ctx.tables.override("historical_matches", history)
@@ -144,7 +131,7 @@ def train_models(spark: SparkSession, data_dir: str, holdout: int | None = None)
                f"season {season_h}: accuracy {m['accuracy']:.4f}, log loss {m['log_loss']:.4f}, "
                f"macro-F1 {m['macro_f1']:.4f}")
     final = models.fit_result_classifier(frame)
-    final.save(ctx.model_path(mplans.CLASSIFIER))
+    final.save(classifier_path(ctx))
     report.add("save_model", "ok", "models." + mplans.CLASSIFIER, frame.count())
     return report.frame()
 

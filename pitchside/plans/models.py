@@ -36,15 +36,23 @@ def fit_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "league_id", "match_id", "home_team", "away_team", "exp_home_goals", "exp_away_goals")
 
 
+def classifier_path(ctx: JobContext) -> str:
+    """Where the classifier of exactly these played matches is saved, so that none is served for other data."""
+    columns = ["league_id", "match_id", "season", "matchday", "home_team", "away_team", "home_goals", "away_goals"]
+    row = F.xxhash64(*columns, F.isnull("matchday")).cast("decimal(38,0)")
+    n, content = ctx.played.agg(F.count("*"), F.sum(row)).first()
+    return ctx.model_path(f"{CLASSIFIER}-{n}-{content}")
+
+
 def _fit_and_save(ctx: JobContext) -> models.ResultClassifier:
     model = models.fit_result_classifier(ctx.training_frame)
-    model.save(ctx.model_path(CLASSIFIER))
+    model.save(classifier_path(ctx))
     return model
 
 
 def _load_or_fit(ctx: JobContext) -> models.ResultClassifier:
     try:
-        return models.ResultClassifier.load(ctx.spark, ctx.model_path(CLASSIFIER))
+        return models.ResultClassifier.load(ctx.spark, classifier_path(ctx))
     except FileNotFoundError:
         return _fit_and_save(ctx)
 
@@ -58,7 +66,7 @@ def fit_result_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the boosted-tree classifier on pooled training rows, save it, and score remaining fixtures."""
     ctx = JobContext(spark, data_dir)
     _fit_and_save(ctx)
-    return score_fixture_sides(models.ResultClassifier.load(spark, ctx.model_path(CLASSIFIER)), ctx)
+    return score_fixture_sides(_load_or_fit(ctx), ctx)
 
 
 def logistic_elo_baseline(spark: SparkSession, data_dir: str, test_season: int = 2025) -> DataFrame:
@@ -95,6 +103,13 @@ def forecast_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend of Elo, goals-model and classifier probabilities for every remaining fixture; stored."""
     ctx = JobContext(spark, data_dir)
     key = ["league_id", "match_id"]
+    table = ctx.warehouse.merge(blended_forecasts(ctx), "gold", "fixture_predictions", key, "predicted_at")
+    return table.join(ctx.remaining.select(*key), key, "left_semi")
+
+
+def blended_forecasts(ctx: JobContext) -> DataFrame:
+    """The served forecast of every remaining fixture, from the layers of a job."""
+    key = ["league_id", "match_id"]
     fixtures = ctx.remaining
     elo = elo_fixture_probs(fixtures, ctx.current_ratings)
     goals = models.expected_goals(fixtures, goals_coefficients(ctx))
@@ -103,14 +118,12 @@ def forecast_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = score_fixture_sides(_load_or_fit(ctx), ctx)
     blend = blend_components([elo, goals, trees], key)
     raw = ctx.tables.raw_matches.select("league_id", F.col("id").alias("match_id"), "season").distinct()
-    out = fixtures.join(blend, key, "left").join(raw, key, "left").select(
+    return fixtures.join(blend, key, "left").join(raw, key, "left").select(
         "match_id", "league_id", F.col("season").cast("int").alias("season"),
         F.col("matchday").cast("int").alias("matchday"), "utc_date",
         F.col("home_team").alias("home_team_name"), F.col("away_team").alias("away_team_name"),
         "p_home", "p_draw", "p_away", F.lit(BLEND_VERSION).alias("model_version"),
         F.current_timestamp().alias("predicted_at"))
-    table = ctx.warehouse.merge(out, "gold", "fixture_predictions", key, "predicted_at")
-    return table.join(fixtures.select(*key), key, "left_semi")
 
 
 # -- classifier evaluation -----------------------------------------------------------------
