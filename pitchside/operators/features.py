@@ -3,7 +3,7 @@ snapshot per club used to score remaining fixtures."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.operators.standings import with_form
@@ -46,6 +46,7 @@ def training_frame(team_rows: DataFrame, replayed: DataFrame) -> DataFrame:
         F.lead("elo_rating").over(w).alias("_next_elo"),
         F.lead("elo_diff").over(w).alias("_next_diff"),
         F.lead("match_id").over(w).alias("next_match_id"),
+        F.lead("matchday").over(w).alias("next_matchday"),
         F.lead("match_id", 2).over(w).alias("_after_next"))
     df = df.filter(F.col("_after_next").isNotNull())
     return df.select(
@@ -56,7 +57,24 @@ def training_frame(team_rows: DataFrame, replayed: DataFrame) -> DataFrame:
         F.col("_next_elo").alias("elo_rating"), F.col("_next_diff").alias("elo_diff"), "next_result",
         (F.col("next_result") == "W").cast("int").alias("target_win"),
         (F.col("next_result") == "D").cast("int").alias("target_draw"),
-        (F.col("next_result") == "L").cast("int").alias("target_loss"), "next_match_id")
+        (F.col("next_result") == "L").cast("int").alias("target_loss"), "next_match_id", "next_matchday")
+
+
+def feature_pairs(frame: DataFrame) -> DataFrame:
+    """One row per match that training rows describe from both sides, with both clubs' features.
+
+    The match is the next one of both rows; one that is the first or last of either club's season has no row."""
+    columns = [c for c in FEATURES if c != "is_home"]
+
+    def side(home: bool) -> Column:
+        return F.max(F.when(F.col("is_home") == home, F.struct("team", "next_result", *columns)))
+
+    pairs = frame.groupBy("league_id", "season", F.col("next_match_id").alias("match_id")).agg(
+        F.max("next_matchday").alias("matchday"), side(True).alias("home"), side(False).alias("away"))
+    y = F.when(F.col("home.next_result") == "W", 0).when(F.col("home.next_result") == "D", 1).otherwise(2)
+    return pairs.where("home is not null and away is not null").select(
+        "league_id", "season", "match_id", "matchday", F.col("home.team").alias("home_team"), F.col("away.team").alias("away_team"),
+        y.alias("y"), *[F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in ("home", "away") for c in columns])
 
 
 TRAINING_COLUMNS = [

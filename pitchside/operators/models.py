@@ -169,6 +169,14 @@ def goal_stats(matches: DataFrame) -> DataFrame:
         F.count("*").cast("double").alias("n"), F.sum("goals").cast("double").alias("g"))
 
 
+def goal_counts(matches: pd.DataFrame) -> pd.DataFrame:
+    """The same sums for one league's matches at hand."""
+    sides = [matches[["season", team, other, f"{side}_goals"]].set_axis(["season", "team", "opponent", "g"], axis=1).assign(is_home=int(side == "home"))
+             for side, team, other in (("home", "home_team", "away_team"), ("away", "away_team", "home_team"))]
+    by = ["season", "team", "opponent", "is_home"]
+    return pd.concat(sides).groupby(by, as_index=False).agg(n=("g", "size"), g=("g", "sum")).astype({"n": float, "g": float})
+
+
 def solve_poisson(stats: pd.DataFrame, alpha: float, half_life, max_season) -> pd.DataFrame:
     """Ridge Poisson regression on aggregated rows; returns (term, name, coef)."""
     if stats.empty:

@@ -67,16 +67,22 @@ class _Replay:
         return rh, ra, self.r[:, h].copy(), self.r[:, a].copy()
 
 
-def replay_frame(pdf: pd.DataFrame, settings: np.ndarray, keep_seasons: set | None = None) -> pd.DataFrame:
-    """Pre- and post-match ratings of every match for every setting (pandas, one league)."""
+def replayed_ratings(pdf: pd.DataFrame, settings: np.ndarray) -> tuple[pd.DataFrame, np.ndarray]:
+    """One league's matches in order, and home and away ratings before and after each, for every setting."""
     pdf = _ordered(pdf)
     teams = sorted(set(pdf["home_team"]) | set(pdf["away_team"]))
     state = _Replay(settings, teams, pdf["season"].min())
-    n, n_set = len(pdf), settings.shape[0]
-    ratings = np.empty((4, n, n_set))
+    ratings = np.empty((4, len(pdf), settings.shape[0]))
     for i, row in enumerate(pdf.itertuples(index=False)):
         state.enter_season(row.season)
         ratings[:, i, :] = state.play(row.home_team, row.away_team, row.home_goals, row.away_goals)
+    return pdf, ratings
+
+
+def replay_frame(pdf: pd.DataFrame, settings: np.ndarray, keep_seasons: set | None = None) -> pd.DataFrame:
+    """Pre- and post-match ratings of every match for every setting (pandas, one league)."""
+    pdf, ratings = replayed_ratings(pdf, settings)
+    n, n_set = len(pdf), settings.shape[0]
     keep = np.ones(n, dtype=bool) if keep_seasons is None else pdf["season"].isin(keep_seasons).to_numpy()
     if not keep.any():
         return empty_frame(REPLAY_SCHEMA)

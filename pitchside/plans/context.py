@@ -121,6 +121,11 @@ class JobContext:
         from pitchside.operators.features import training_frame
         return training_frame(self.team_rows, self.replayed)
 
+    @cached_property
+    def feature_pairs(self) -> DataFrame:
+        from pitchside.operators.features import feature_pairs
+        return feature_pairs(self.training_frame)
+
     @cached_property
     def live_features(self) -> DataFrame:
         from pitchside.operators.features import live_features
