@@ -96,7 +96,7 @@ class LabelError(ValueError):
 def clean_labels(labels: DataFrame) -> DataFrame:
     """Hand labels with text and label, labels trimmed and upper-cased; fails on unknown labels or no rows."""
     df = labels.filter(F.col("text").isNotNull() & F.col("label").isNotNull()) \
-        .select("label_id", "text", F.upper(F.trim("label")).alias("label"))
+        .select("label_id", "text", F.upper(F.regexp_replace("label", r"\A\s+|\s+\z", "")).alias("label"))
     stats = df.agg(F.count("*").alias("n"),
                    F.count_if(~F.col("label").isin(SENTIMENT_CLASSES)).alias("bad")).first()
     if stats["n"] == 0:

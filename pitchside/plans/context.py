@@ -131,5 +131,17 @@ class JobContext:
         from pitchside.operators.features import live_features
         return live_features(self.fact, self.current_ratings)
 
+    def scored(self, texts: DataFrame) -> DataFrame:
+        """Scores texts as rows of the score table: with the scorer trained on hand labels if one is saved, else by word lists."""
+        from pyspark.ml import PipelineModel
+        from pyspark.sql import functions as F
+        from pitchside.operators import scoring, sentiment_model
+        saved = self.warehouse.read("models", "sentiment_scorer")
+        if saved is None:
+            return scoring.scored_rows(texts)
+        rows = sentiment_model.predicted(PipelineModel.load(saved.first()[0]), texts.select("article_url", "text"))
+        return rows.select("article_url", F.col("predicted_label").alias("sentiment_label"), F.col("confidence").alias("sentiment_score"),
+                           F.lit(sentiment_model.MODEL_NAME).alias("model_name"), F.current_timestamp().alias("scored_at"))
+
     def model_path(self, name: str) -> str:
         return self.warehouse.table_dir("models", name)

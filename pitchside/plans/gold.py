@@ -148,7 +148,6 @@ def article_share_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score silver articles that have no stored score; the score table is upserted by url."""
-    from pitchside.operators import scoring
     ctx = JobContext(spark, data_dir)
     todo = sentiment.unscored(ctx.silver_articles, ctx.tables.sentiment_scores)
     texts = sentiment.scorer_text(todo).dropDuplicates(["article_url"])
@@ -157,7 +156,7 @@ def score_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
         stored = ctx.current_scores
     # An earlier run may have scored some of them; those keep their score.
     known = stored.join(texts.select("article_url"), "article_url", "left_semi")
-    scored = scoring.scored_rows(texts.join(known.select("article_url"), "article_url", "left_anti"))
+    scored = ctx.scored(texts.join(known.select("article_url"), "article_url", "left_anti"))
     new = cut_lineage(known.select(*scored.columns).unionByName(scored))
     ctx.warehouse.merge(new, "silver", "sentiment_scores", ["article_url"], "scored_at", landed=ctx.current_scores)
     return new

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.operators import models, projection, scoring, sentiment
+from pitchside.operators import models, projection, sentiment
 from pitchside.plans.context import JobContext
 from pitchside.plans.forecasts import SLICE, title_projection, title_run
 from pitchside.plans.ingest import missing_seasons
@@ -75,7 +75,7 @@ def refresh_matchweek(spark: SparkSession, data_dir: str, force: bool = False,
     earlier = wh.read(*LAYERS["new_scores"])
     if earlier is not None:  # what an earlier run scored keeps its score
         texts = texts.join(earlier.select("article_url"), "article_url", "left_anti")
-    staged["new_scores"] = wh.stage_merge(scoring.scored_rows(texts), *LAYERS["new_scores"], ["article_url"], "scored_at",
+    staged["new_scores"] = wh.stage_merge(ctx.scored(texts), *LAYERS["new_scores"], ["article_url"], "scored_at",
                                           landed=ctx.current_scores)
     ctx.current_scores = wh.open(staged["new_scores"])
     layers["new_scores"] = todo.join(ctx.current_scores, "article_url", "left_semi")
