@@ -143,5 +143,13 @@ class JobContext:
         return rows.select("article_url", F.col("predicted_label").alias("sentiment_label"), F.col("confidence").alias("sentiment_score"),
                            F.lit(sentiment_model.MODEL_NAME).alias("model_name"), F.current_timestamp().alias("scored_at"))
 
+    @cached_property
+    def played_content(self) -> str:
+        """Names the played matches by count and content, so that models and results are reused for the same data only."""
+        from pyspark.sql import functions as F
+        columns = ["league_id", "match_id", "season", "matchday", "home_team", "away_team", "home_goals", "away_goals"]
+        row = F.xxhash64(*columns, F.isnull("matchday")).cast("decimal(38,0)")
+        return "{}-{}".format(*self.played.agg(F.count("*"), F.sum(row)).first())
+
     def model_path(self, name: str) -> str:
         return self.warehouse.table_dir("models", name)

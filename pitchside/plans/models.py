@@ -38,10 +38,7 @@ def fit_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_path(ctx: JobContext) -> str:
     """Where the classifier of exactly these played matches is saved, so that none is served for other data."""
-    columns = ["league_id", "match_id", "season", "matchday", "home_team", "away_team", "home_goals", "away_goals"]
-    row = F.xxhash64(*columns, F.isnull("matchday")).cast("decimal(38,0)")
-    n, content = ctx.played.agg(F.count("*"), F.sum(row)).first()
-    return ctx.model_path(f"{CLASSIFIER}-{n}-{content}")
+    return ctx.model_path(f"{CLASSIFIER}-{ctx.played_content}")
 
 
 def _fit_and_save(ctx: JobContext) -> models.ResultClassifier:
