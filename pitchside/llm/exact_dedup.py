@@ -35,11 +35,11 @@ def deduplicate(documents: DataFrame, index: str, buckets: int = BUCKETS) -> Dat
     digests = written(documents.select("doc_id", F.xxhash64(text_or_empty("text")).alias("text_hash"),
                                        normalised_digest(text_or_empty("text")).alias("digest")), "digests")
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    fresh = groups.select("digest", "keep_id")
-    if spark.catalog.tableExists(index):
-        fresh = fresh.join(spark.table(index).select("digest").hint("merge"), "digest", "left_anti")
-    (fresh.repartition(buckets, "digest").write.mode("append").format("parquet")
-     .bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index))
+    add = lambda rows: rows.write.mode("append").format("parquet").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index)
+    if not spark.catalog.tableExists(index):
+        add(spark.createDataFrame([], groups.select("digest", "keep_id").schema))
+    fresh = groups.select("digest", "keep_id").join(spark.table(index).select("digest").hint("merge"), "digest", "left_anti")
+    add(fresh.repartition(buckets, "digest"))
     holders = spark.table(index).hint("merge").join(groups.select("digest", "group_size"), "digest")
     return digests.join(holders, "digest").select(
         "doc_id", "text_hash", "digest", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))

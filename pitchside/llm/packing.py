@@ -13,10 +13,11 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from pitchside.llm.piece_encoding import MODEL_FILE
 from pitchside.llm.storage import corpus_table, written
@@ -26,7 +27,7 @@ LENGTHS = (1024, 2048, 4096)
 #: Cost of a sequence: its length, and its square by this many tokens, for attention.
 ATTENTION = 16_384
 #: Pieces packed together in one task. More would fill sequences hardly better.
-PIECES_PER_GROUP = 20_000
+PIECES_PER_GROUP = 8_000
 
 
 def cost(length: int) -> float:
@@ -68,53 +69,65 @@ def pack(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[list[int
     return where, place, [lengths[bisect_left(lengths, x)] for x in used]
 
 
-def token_counts(documents: DataFrame, model_path: str) -> DataFrame:
-    """doc_id and n_tokens of each whole text, with an end token. A null text has the end token only."""
-    rows = documents.select("doc_id", "text")
+def encoded(documents: DataFrame, model_path: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Token ids of each whole text, with an end token, beside doc_id and the columns to keep. A null text has the end token only."""
+    rows = documents.select("doc_id", *keep, "text")
+    schema = StructType([*rows.schema.fields[:-1], StructField("tokens", ArrayType(IntegerType()))])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         for batch in batches:
             for part in blocks(batch, "text"):
-                ids = model.encode([x or "" for x in part["text"].to_pylist()], num_threads=1)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array([len(x) + 1 for x in ids], pa.int64())], ["doc_id", "n_tokens"])
+                ids = [np.array([*x, model.eos_id()], np.int32) for x in model.encode([x or "" for x in part["text"].to_pylist()], num_threads=1)]
+                ends = np.concatenate([[0], np.cumsum([x.size for x in ids])]).astype(np.int32)
+                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], tokens], schema.names)
 
-    return rows.mapInArrow(count, StructType([rows.schema["doc_id"], StructField("n_tokens", LongType())]))
+    return rows.mapInArrow(encode, schema)
 
 
-def pack_documents(counts: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
-    """Which tokens of which documents make up each training sequence.
+def pack_documents(documents: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
+    """Lays the tokens of documents out in training sequences.
 
-    counts: doc_id, n_tokens (1 or more). A document longer than the longest sequence is cut into pieces of
-    that length and a rest; no other is cut, and every token is in one sequence. Returns for each sequence:
-    sequence_id, length, n_tokens, and pieces, an array of doc_id, first_token, n_tokens in their order."""
+    documents: doc_id, tokens, and other columns that the pieces keep; a stored table. Null or repeated ids do no
+    harm, as each piece has its tokens with it. A document longer than the longest sequence is cut into pieces
+    of that length and a rest; no other is cut, and every token is in one sequence. Documents without tokens
+    are in none. Returns for each sequence: sequence_id, length, n_tokens, tokens, and pieces, an array in their
+    order of the columns of the document, first_token and n_tokens."""
     longest = max(lengths)
-    starts = F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(longest).cast("long"))
-    pieces = counts.where("n_tokens > 0").select("doc_id", "n_tokens", F.explode(starts).alias("first_token")).select(
-        "doc_id", "first_token", F.least(F.col("n_tokens") - F.col("first_token"), F.lit(longest)).alias("size"))
-    groups = pieces.count() // PIECES_PER_GROUP + 1
-    pieces = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "first_token"), F.lit(groups)))
+    about = [c for c in documents.columns if c != "tokens"]
+    starts = F.sequence(F.lit(0), F.size("tokens") - 1, F.lit(longest))
+    pieces = documents.where(F.size("tokens") > 0).select(*about, "tokens", F.explode(starts).alias("first_token")).select(
+        *about, F.col("first_token").cast("long").alias("first_token"), F.slice("tokens", F.col("first_token") + 1, F.lit(longest)).alias("tokens"))
+    groups = documents.select(F.sum(F.ceil(F.size("tokens") / longest))).first()[0] or 0
+    groups = groups // PIECES_PER_GROUP + 1
+    # any even dealing will do, and copies of a document must not meet in one group
+    pieces = pieces.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+    piece = StructType([*(documents.schema[c] for c in about), StructField("first_token", LongType()), StructField("n_tokens", LongType())])
+    schema = StructType([StructField("sequence_id", LongType()), StructField("length", LongType()), StructField("n_tokens", LongType()),
+                         StructField("tokens", ArrayType(IntegerType())), StructField("pieces", ArrayType(piece))])
 
     def pack_group(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("first_token", "ascending"), ("size", "ascending")]).combine_chunks()
-        where, place, found = pack(table["size"].to_pylist(), lengths)
+        sizes = pc.list_value_length(table["tokens"]).to_numpy().astype(np.int64)
+        where, place, found = pack(sizes.tolist(), lengths)
         order = np.lexsort((place, where))
-        table = table.take(pa.array(order))
+        table, sizes = table.take(pa.array(order)).combine_chunks(), sizes[order]
         ends = np.searchsorted(np.array(where)[order], np.arange(len(found) + 1)).astype(np.int32)
-        column = lambda name: table[name].combine_chunks()
-        parts = pa.StructArray.from_arrays([column("doc_id"), column("first_token"), column("size")], ["doc_id", "first_token", "n_tokens"])
-        total = np.add.reduceat(table["size"].to_numpy(), ends[:-1])
-        group = table["group"][0].as_py()
-        return pa.table({"sequence_id": pa.array(np.arange(len(found)) * groups + group, pa.int64()), "length": pa.array(found, pa.int64()),
-                         "n_tokens": pa.array(total, pa.int64()), "pieces": pa.ListArray.from_arrays(pa.array(ends), parts)})
+        columns = [table[name].combine_chunks() for name in (*about, "first_token")]
+        parts = pa.StructArray.from_arrays([*columns, pa.array(sizes)], piece.names)
+        stops = np.concatenate([[0], np.cumsum(sizes)])[ends].astype(np.int32)
+        return pa.table({"sequence_id": pa.array(np.arange(len(found)) * groups + table["group"][0].as_py(), pa.int64()),
+                         "length": pa.array(found, pa.int64()), "n_tokens": pa.array(np.diff(stops), pa.int64()),
+                         "tokens": pa.ListArray.from_arrays(pa.array(stops), table["tokens"].combine_chunks().flatten()),
+                         "pieces": pa.ListArray.from_arrays(pa.array(ends), parts)})
 
-    return pieces.groupBy("group").applyInArrow(
-        pack_group, "sequence_id long, length long, n_tokens long, pieces array<struct<doc_id: long, first_token: long, n_tokens: long>>")
+    return pieces.groupBy("group").applyInArrow(pack_group, schema)
 
 
-def packed_texts(documents: DataFrame, model_path: str | None = None) -> DataFrame:
+def packed_texts(documents: DataFrame, model_path: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Training sequences of whole texts (doc_id, text), whose pieces also keep some columns. See pack_documents."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    return pack_documents(written(token_counts(documents, model_path), "token-counts"))
+    return pack_documents(written(encoded(documents, model_path, keep), "token-ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

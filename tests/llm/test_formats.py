@@ -83,14 +83,20 @@ def test_fingerprints_estimate_likeness(spark):
 def test_packing_keeps_every_token(spark):
     draw = random.Random(9)
     counts = [(i, draw.choice([1, 50, 700, 1500, 4096, 10_000])) for i in range(300)]
-    found = pack_documents(spark.createDataFrame([*counts, (7, 3), (None, 5)], "doc_id long, n_tokens long")).collect()
+    counts += [(7, 3), (None, 5), (None, 5000), (None, 0)]
+    rows = [(i, f"kept {k}", [k * 10_000 + at for at in range(n)]) for k, (i, n) in enumerate(counts)]
+    found = pack_documents(spark.createDataFrame(rows, "doc_id long, note string, tokens array<int>")).collect()
     assert all(r.n_tokens <= r.length and r.length in LENGTHS and sum(p.n_tokens for p in r.pieces) == r.n_tokens for r in found)
     assert all(r.length == min(x for x in LENGTHS if x >= r.n_tokens) for r in found)
-    total = Counter()
+    # each sequence says itself what its tokens are and where they come from
+    whole = {}
     for r in found:
-        total.update({p.doc_id: p.n_tokens for p in r.pieces} if len({p.doc_id for p in r.pieces}) == len(r.pieces) else
-                     sum((Counter({p.doc_id: p.n_tokens}) for p in r.pieces), Counter()))
-    assert total == Counter(dict(counts)) + Counter({7: 3, None: 5})
+        assert len(r.tokens) == r.n_tokens
+        at = 0
+        for p in r.pieces:
+            whole.setdefault((p.doc_id, p.note), {})[p.first_token] = r.tokens[at : at + p.n_tokens]
+            at += p.n_tokens
+    assert {key: sum((parts[at] for at in sorted(parts)), []) for key, parts in whole.items()} == {(i, note): t for i, note, t in rows if t}
 
 
 def test_best_fit_uses_the_tightest_room():
