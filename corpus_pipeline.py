@@ -15,13 +15,14 @@ from pitchside.llm.storage import corpus_table, written
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that are in no language: those without text or letters."""
+    """Fills in the language of documents that have none, and drops those that are in no language: without text or letters."""
     model = fit_language_model(docs.where(~held_out()))
     if not model.languages:
         # nothing is labelled, so every text would be undetermined
         return docs.where(F.udf(has_letter, "boolean")("text"))
     found = identify_languages(docs, model, keep_rows=True)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    lang = F.coalesce("row.lang", "lang_pred")
+    return found.where(F.col("lang_pred") != UNDETERMINED).select(*[lang.alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,8 +45,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lays the documents out in training sequences."""
-    return packed_texts(docs)
+    """Lays the documents out in training sequences, which hold their tokens and the language of each piece."""
+    return packed_texts(docs, keep=("lang",))
 
 
 STAGES = [
