@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from pitchside.llm.piece_encoding import MODEL_FILE
 from pitchside.llm.storage import corpus_table, written
@@ -69,38 +69,39 @@ def pack(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[list[int
     return where, place, [lengths[bisect_left(lengths, x)] for x in used]
 
 
-def encoded(documents: DataFrame, model_path: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Token ids of each whole text, with an end token, beside doc_id and the columns to keep. A null text has the end token only."""
+def encoded(documents: DataFrame, model_path: str, keep: tuple[str, ...] = (), id_bytes: int = 4) -> DataFrame:
+    """Token ids of each whole text, with an end token, beside doc_id and the columns to keep. A null text has the end token only.
+
+    The ids are little-endian numbers of id_bytes each, on end."""
     rows = documents.select("doc_id", *keep, "text")
-    schema = StructType([*rows.schema.fields[:-1], StructField("tokens", ArrayType(IntegerType()))])
+    schema = StructType([*rows.schema.fields[:-1], StructField("tokens", BinaryType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         for batch in batches:
             for part in blocks(batch, "text"):
-                ids = [np.array([*x, model.eos_id()], np.int32) for x in model.encode([x or "" for x in part["text"].to_pylist()], num_threads=1)]
-                ends = np.concatenate([[0], np.cumsum([x.size for x in ids])]).astype(np.int32)
-                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], tokens], schema.names)
+                ids = model.encode([x or "" for x in part["text"].to_pylist()], add_eos=True, num_threads=1)
+                tokens = [np.array(x, f"<u{id_bytes}").tobytes() for x in ids]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(tokens, pa.binary())], schema.names)
 
     return rows.mapInArrow(encode, schema)
 
 
-def pack_documents(documents: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
+def pack_documents(documents: DataFrame, lengths: tuple[int, ...] = LENGTHS, id_bytes: int = 4) -> DataFrame:
     """Lays the tokens of documents out in training sequences.
 
-    documents: doc_id, tokens, and other columns that the pieces keep; a stored table. Null or repeated ids do no
+    documents: doc_id, tokens (see encoded), and other columns that the pieces keep; a stored table. Null or repeated ids do no
     harm, as each piece has its tokens with it. A document longer than the longest sequence is cut into pieces
     of that length and a rest; no other is cut, and every token is in one sequence. Documents without tokens
     are in none. Returns for each sequence: sequence_id, length, n_tokens, tokens, and pieces, an array in their
     order of the columns of the document, first_token and n_tokens."""
     longest = max(lengths)
     about = [c for c in documents.columns if c != "tokens"]
-    starts = F.sequence(F.lit(0), F.size("tokens") - 1, F.lit(longest))
-    pieces = documents.where(F.size("tokens") > 0).select(*about, "tokens", F.explode(starts).alias("first_token")).select(
-        *about, F.col("first_token").cast("long").alias("first_token"), F.slice("tokens", F.col("first_token") + 1, F.lit(longest)).alias("tokens"))
-    groups = documents.select(F.sum(F.ceil(F.size("tokens") / longest))).first()[0] or 0
-    groups = groups // PIECES_PER_GROUP + 1
+    size = (F.length("tokens") / id_bytes).cast("long")
+    starts = F.sequence(F.lit(0).cast("long"), size - 1, F.lit(longest).cast("long"))
+    cut = F.substring("tokens", (F.col("first_token") * id_bytes + 1).cast("int"), F.lit(longest * id_bytes))
+    pieces = documents.where(size > 0).select(*about, "tokens", F.explode(starts).alias("first_token")).select(*about, "first_token", cut.alias("tokens"))
+    groups = (documents.select(F.sum(F.ceil(size / longest))).first()[0] or 0) // PIECES_PER_GROUP + 1
     # any even dealing will do, and copies of a document must not meet in one group
     pieces = pieces.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     piece = StructType([*(documents.schema[c] for c in about), StructField("first_token", LongType()), StructField("n_tokens", LongType())])
@@ -108,7 +109,7 @@ def pack_documents(documents: DataFrame, lengths: tuple[int, ...] = LENGTHS) ->
                          StructField("tokens", ArrayType(IntegerType())), StructField("pieces", ArrayType(piece))])
 
     def pack_group(table: pa.Table) -> pa.Table:
-        sizes = pc.list_value_length(table["tokens"]).to_numpy().astype(np.int64)
+        sizes = pc.binary_length(table["tokens"]).to_numpy().astype(np.int64) // id_bytes
         where, place, found = pack(sizes.tolist(), lengths)
         order = np.lexsort((place, where))
         table, sizes = table.take(pa.array(order)).combine_chunks(), sizes[order]
@@ -116,9 +117,10 @@ def pack_documents(documents: DataFrame, lengths: tuple[int, ...] = LENGTHS) ->
         columns = [table[name].combine_chunks() for name in (*about, "first_token")]
         parts = pa.StructArray.from_arrays([*columns, pa.array(sizes)], piece.names)
         stops = np.concatenate([[0], np.cumsum(sizes)])[ends].astype(np.int32)
+        tokens = np.frombuffer(b"".join(table["tokens"].to_pylist()), f"<u{id_bytes}").astype(np.int32)
         return pa.table({"sequence_id": pa.array(np.arange(len(found)) * groups + table["group"][0].as_py(), pa.int64()),
                          "length": pa.array(found, pa.int64()), "n_tokens": pa.array(np.diff(stops), pa.int64()),
-                         "tokens": pa.ListArray.from_arrays(pa.array(stops), table["tokens"].combine_chunks().flatten()),
+                         "tokens": pa.ListArray.from_arrays(pa.array(stops), pa.array(tokens)),
                          "pieces": pa.ListArray.from_arrays(pa.array(ends), parts)})
 
     return pieces.groupBy("group").applyInArrow(pack_group, schema)
@@ -127,7 +129,8 @@ def pack_documents(documents: DataFrame, lengths: tuple[int, ...] = LENGTHS) ->
 def packed_texts(documents: DataFrame, model_path: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Training sequences of whole texts (doc_id, text), whose pieces also keep some columns. See pack_documents."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    return pack_documents(written(encoded(documents, model_path, keep), "token-ids"))
+    id_bytes = 2 if sentencepiece.SentencePieceProcessor(model_file=model_path).get_piece_size() <= 1 << 16 else 4
+    return pack_documents(written(encoded(documents, model_path, keep, id_bytes), "token-ids"), id_bytes=id_bytes)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

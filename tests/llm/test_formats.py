@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from texts import SCHEMA, corpus
@@ -85,7 +86,8 @@ def test_packing_keeps_every_token(spark):
     counts = [(i, draw.choice([1, 50, 700, 1500, 4096, 10_000])) for i in range(300)]
     counts += [(7, 3), (None, 5), (None, 5000), (None, 0)]
     rows = [(i, f"kept {k}", [k * 10_000 + at for at in range(n)]) for k, (i, n) in enumerate(counts)]
-    found = pack_documents(spark.createDataFrame(rows, "doc_id long, note string, tokens array<int>")).collect()
+    packed = [(i, note, np.array(t, "<u4").tobytes()) for i, note, t in rows]
+    found = pack_documents(spark.createDataFrame(packed, "doc_id long, note string, tokens binary")).collect()
     assert all(r.n_tokens <= r.length and r.length in LENGTHS and sum(p.n_tokens for p in r.pieces) == r.n_tokens for r in found)
     assert all(r.length == min(x for x in LENGTHS if x >= r.n_tokens) for r in found)
     # each sequence says itself what its tokens are and where they come from
