@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions import forecast as fc
+from pitchside.functions.football import outcome_code
 from pitchside.operators import evaluation, projection, standings, views
 from pitchside.operators.cleaning import LIVE_SEASON, latest_by, latest_ingest, latest_live_rows
 from pitchside.plans.context import JobContext
@@ -17,6 +18,7 @@ HISTORY_COLS = ["league_id", "season", "matchweek", "model_version", "team_name"
                 "relegation_probability", "points_p10", "points_p90", "scored_at"]
 SLICE = ["league_id", "season", "matchweek", "model_version"]
 PROJECTION_VERSION = "montecarlo-v1"
+WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
 
 
 # -- storage -------------------------------------------------------------------
@@ -105,6 +107,27 @@ def live_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.unionByName(overall)
 
 
+def forecast_accuracy_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Losses of all stored forecasts by whole weeks before kickoff, beside the last forecast of the same matches.
+
+    One row per league and lead time, and one over all leagues with a null league_id. A match counts once in
+    each row, with its newest forecast of that week."""
+    ctx = JobContext(spark, data_dir)
+    matches = ctx.silver_matches.filter("home_goals is not null and away_goals is not null").select(
+        "league_id", F.col("id").alias("match_id"), "match_date", outcome_code("home_goals", "away_goals").alias("y"))
+    ahead = F.unix_micros("match_date") - F.unix_micros("predicted_at")
+    made = ctx.tables.fixture_forecasts.join(matches, ["league_id", "match_id"]).filter("predicted_at < match_date").select(
+        "league_id", "match_id", F.floor(ahead / F.lit(WEEK_MICROS)).cast("int").alias("weeks_ahead"), "predicted_at", "model_version",
+        fc.log_loss("y").alias("log_loss"), fc.rps("y").alias("rps"), fc.brier("y").alias("brier"), fc.correct("y").alias("correct"))
+    newest = latest_by(made, ["league_id", "match_id", "weeks_ahead"], [F.desc("predicted_at"), F.desc("model_version")])
+    last = Window.partitionBy("league_id", "match_id").orderBy("weeks_ahead")
+    both = newest.select("*", *[F.first(c).over(last).alias(f"last_{c}") for c in ("log_loss", "rps")])
+    rows = both.withColumn("league_id", F.explode(F.array("league_id", F.lit(None).cast("bigint"))))
+    return rows.groupBy("league_id", "weeks_ahead").agg(
+        F.count("*").alias("n"), F.avg("log_loss").alias("log_loss"), F.avg("rps").alias("rps"), F.avg("brier").alias("brier"),
+        F.avg("correct").alias("accuracy"), F.avg("last_log_loss").alias("last_log_loss"), F.avg("last_rps").alias("last_rps"))
+
+
 def outcome_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home, draw and away shares of played matches per league and season."""
     ctx = JobContext(spark, data_dir)
@@ -223,4 +246,3 @@ def fixture_forecast_view(spark: SparkSession, data_dir: str, week: int | None =
 def forecast_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league and matchweek: mean probabilities, expected home wins, the most confident call."""
     return views.forecast_outlook(JobContext(spark, data_dir).stored_forecasts)
-

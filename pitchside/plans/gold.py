@@ -199,3 +199,26 @@ def sentiment_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     out = leagues.join(stats, ["league_id", "relationship"], "left").join(coverage, "league_id")
     return out.select("league_id", "relationship", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "rho",
                       "p_value", "covered_rows", "articles")
+
+
+def sentiment_beyond_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the news before a match say anything about its result that the stored forecast did not know?
+
+    Rank correlation of the gap in sentiment between home and away club with the result, with the forecast, and with
+    what the forecast missed: per league, and over all leagues with a null league_id."""
+    from pitchside.operators.statistics import spearman
+    ctx = JobContext(spark, data_dir)
+    news = cut_lineage(ctx.team_week_sentiment.filter("avg_sentiment_score is not null"))
+    matches = ctx.silver_matches.filter("home_goals is not null and away_goals is not null").withColumnRenamed("id", "match_id") \
+        .join(ctx.stored_forecasts.select("league_id", "match_id", "p_home", "p_away"), ["league_id", "match_id"])
+    for side in ("home", "away"):
+        matches = matches.join(news.select("league_id", F.col("team_name").alias(f"{side}_team"), F.col("matchweek_number").alias("matchday"),
+                                           F.col("avg_sentiment_score").alias(f"{side}_sentiment")), ["league_id", f"{side}_team", "matchday"])
+    result, forecast = F.signum((F.col("home_goals") - F.col("away_goals")).cast("double")), F.col("p_home") - F.col("p_away")
+    compared = {"sentiment_vs_result": result, "sentiment_vs_forecast": forecast, "sentiment_vs_surprise": result - forecast}
+    pairs = matches.select(
+        F.explode(F.array("league_id", F.lit(None).cast("bigint"))).alias("league_id"),
+        F.round(F.col("home_sentiment") - F.col("away_sentiment"), 9).alias("x"),
+        F.array(*[F.struct(F.lit(name).alias("relationship"), F.round(y, 9).alias("y")) for name, y in compared.items()]).alias("compared"))
+    return spearman(pairs.select("league_id", "x", F.inline("compared")), ["league_id", "relationship"]).select(
+        "league_id", "relationship", "n", "rho", "p_value")
