@@ -1,7 +1,7 @@
 """Conversations as training texts of limited length, with the spans that count for the loss.
 
 Prefix sums of turn tokens choose spans of whole turns that fit a budget. Each window starts with the
-system turn of its conversation and repeats a limited history of turns before its own; assistant texts
+system turn of its conversation, of which it repeats a limited part, and repeats a limited history of turns before its own; assistant texts
 are targets in the one window that owns them and are masked where they are repeated."""
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pitchside.llm.storage import text_or_empty
 
 BUDGET = 2048
 HISTORY = 256
+#: The share of the budget that a repeated system turn may take.
+SYSTEM_SHARE = 0.25
 #: Turns are summed in blocks of this many turn numbers, and windows are laid out in stretches of this many
 #: budgets, so that a conversation of any length is shared among tasks.
 TURNS_PER_BLOCK = 64
@@ -61,10 +63,13 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
     tokens: from a text column, a positive estimate of the tokens of a turn.
     Returns conv_id, window (the tokens before its first own turn, which puts windows in order), text, n_turns,
     n_repeated (turns at its start that another window owns), n_tokens, and loss, an array of start and length in
-    code points. A window keeps the budget unless a turn is longer by itself; no turn is cut or left out."""
+    code points. Each turn stands whole in the window that owns it. A system turn of more than a quarter of the budget is
+    repeated by its beginning only. A window keeps the budget unless its one own turn does not fit beside the system turn."""
     turns = placed_turns(conversations, tokens)
+    most = int(budget * SYSTEM_SHARE)
+    shown = F.when(F.col("end") > most, F.substring("body", F.lit(1), F.floor(F.length("body") * most / F.col("end")).cast("int"))).otherwise(F.col("body"))
     system = turns.where("start = 0 and role = 'system'").select(F.col("conv_id").alias("of"), F.struct(
-        "start", "end", "role", "head", "body").alias("system"))
+        "start", F.least("end", F.lit(most)).alias("end"), "role", "head", shown.alias("body")).alias("system"))
     width = budget * BUDGETS_PER_STRETCH
     stretch = F.floor(F.col("start") / width)
     follows = F.floor((F.col("start") + history) / width)

@@ -41,6 +41,20 @@ def test_windows_hold_each_turn_once(spark, budget, history):
     assert {c: Counter(t) for c, t in learned.items() if t} == {c: Counter(x for r, x in t if r == "assistant") for c, t in want.items() if any(r == "assistant" for r, _ in t)}
 
 
+def test_a_long_system_turn_is_repeated_in_part(spark):
+    """Made-up chat of 400 short turns after a system turn of 20,000 characters, longer than a whole window."""
+    rules = "".join(f"Rule {i}: <turn user> " for i in range(900))
+    rows = [(1, 0, "system", rules), *((1, t, "user" if t % 2 else "assistant", f"turn {t}") for t in range(1, 401))]
+    windows = chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).select(
+        "*", own_turns(F.col("text"), F.lit(0)).alias("shown"), own_turns(F.col("text"), F.col("n_repeated")).alias("turns")).orderBy("window").collect()
+    assert [tuple(t) for w in windows for t in w.turns] == [(role, text) for _, _, role, text in rows]
+    assert sum(len(w.text) for w in windows) < 2 * sum(len(text) + 30 for *_, text in rows)
+    assert len(windows) > 2
+    for w in windows[1:]:
+        assert w.n_tokens <= 2048
+        assert w.shown[0].role == "system" and len(w.shown[0].text) > 1000 and rules.startswith(w.shown[0].text[:-8])
+
+
 def test_pages_come_back_from_archives(spark):
     long = "".join(random.Random(3).choice("abé\r\n漢 ") for _ in range(60_000))
     rows = [(3, "http://a", "<p>x</p>"), (1, "http://b c", "<p>x</p>"), (2, None, None), (4, "u", long), (5, "u", ""), (None, "u", "no id"),
