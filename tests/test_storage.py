@@ -1,6 +1,7 @@
 """Stored tables: versions, and history that several jobs add to in any order."""
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -38,6 +39,19 @@ def test_last_finished_version_is_current(spark):
     assert len(warehouse.unused_folders("layer", "numbers", keep=1)) == 3
 
 
+def test_jobs_publish_at_the_same_time(spark):
+    root = tempfile.mkdtemp(prefix="warehouse-")
+
+    def run(job):
+        warehouse = Warehouse(spark, root)
+        for n in range(1, 6):
+            assert warehouse.write(spark.range(n), "layer", f"numbers_{job}").count() == n
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(run, range(6)))
+    assert [Warehouse(spark, root).read("layer", f"numbers_{job}").count() for job in range(6)] == [5] * 6
+
+
 def test_merge_writes_only_touched_parts(spark):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-"))
     schema = "id long, league_id long, name string, seen long"
