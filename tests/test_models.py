@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from pitchside.operators import features, models
+from pitchside.operators import boosting, features, models
 from pitchside.plans.context import JobContext
 
 
@@ -30,6 +30,39 @@ def test_classifier_fixture_probabilities(spark, ctx):
         models.ResultClassifier.load(spark, path + "-missing")
 
 
+@pytest.fixture(scope="module")
+def answers(spark):
+    import numpy as np
+    rng = np.random.default_rng(7)
+    x = rng.integers(0, 20, (900, 3)).astype(float)
+    yes = rng.random(900) < 1 / (1 + np.exp(-(0.4 * x[:, 0] - 0.2 * x[:, 1] - 2)))
+    return spark.createDataFrame([(*map(float, row), bool(y)) for row, y in zip(x, yes)], "a double, b double, c double, yes boolean").cache()
+
+
+@pytest.mark.parametrize("rows_per_task", [10_000, 300])
+def test_trees_equal_those_of_spark(answers, monkeypatch, rows_per_task):
+    import numpy as np
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.functions import vector_to_array
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", rows_per_task)
+    params = {"n_trees": 4, "max_depth": 2, "learning_rate": 0.3, "subsample": 1.0, "colsample": 1.0, "seed": 1}
+    trees, = boosting.fit_boosted_trees(answers, ["a", "b", "c"], ["yes"], params)
+    data = models.assemble(answers, ["a", "b", "c"]).withColumn("label", answers.yes.cast("double"))
+    spark_trees = GBTClassifier(maxIter=4, maxDepth=2, stepSize=0.3, featuresCol="features").fit(data)
+    rows = spark_trees.transform(data).select("a", "b", "c", vector_to_array("probability")[1].alias("p")).toPandas().to_numpy()
+    assert np.allclose(trees.probability(rows[:, :3].T), rows[:, 3], atol=1e-6)
+
+
+def test_a_fit_takes_few_jobs(spark, answers):
+    spark.sparkContext.setJobGroup("few jobs", "a fit")
+    try:
+        frame = answers.selectExpr("a", "b", "c", "if(yes, 'W', if(c > 9, 'D', 'L')) AS next_result")
+        models.fit_result_classifier(frame, ["a", "b", "c"], {"n_trees": 30})
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("few jobs")) < 10
+
+
 def test_goals_model_recovers_home_advantage(spark):
     import numpy as np
     rng = np.random.default_rng(3)
