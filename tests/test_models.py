@@ -53,6 +53,22 @@ def test_trees_equal_those_of_spark(answers, monkeypatch, rows_per_task):
     assert np.allclose(trees.probability(rows[:, :3].T), rows[:, 3], atol=1e-6)
 
 
+@pytest.mark.parametrize("many_rows", [500, 5000])
+def test_sums_by_bin_count_each_drawn_row_once(monkeypatch, many_rows):
+    import numpy as np
+    monkeypatch.setattr(boosting, "MANY_ROWS", many_rows)
+    rng = np.random.default_rng(2)
+    bins, labels = rng.integers(0, [[2], [3], [5], [32], [7]], (5, 2000)).astype(np.uint8), rng.choice([-1, 1], (2, 2000)).astype(np.int8)
+    share = boosting.Share(0, {"seed": 1, "subsample": 1.0}, bins, labels, rng.random(2000), np.zeros((2, 2000)))
+    found = share.sums(0, [(np.array([[3], [0]]), np.array([[9], [0]]))])
+    for question, side in enumerate([bins[3] > 9, bins[0] > 0]):
+        for node in (0, 1):
+            for feature in range(5):
+                for part, values in enumerate([share.weights, share.weights * labels[question]]):
+                    expected = np.bincount(bins[feature], values * (side == node), boosting.BINS)
+                    assert np.allclose(found[part, question, node, feature], expected)
+
+
 def test_a_fit_takes_few_jobs(spark, answers):
     spark.sparkContext.setJobGroup("few jobs", "a fit")
     try:
