@@ -45,6 +45,15 @@ def test_nothing_left_gd_decides(spark):
     assert proj["Level B"].win_probability == 1.0 and proj["Level A"].win_probability == 0.0
 
 
+def test_draws_beyond_the_known_margins_win_by_one_goal(spark):
+    st = _standings(spark, [("A", 0, 0), ("B", 0, 0)])
+    fx = spark.createDataFrame([(0, 1, "A", "B", 1.0, 0.0)], "league_id long, match_id long, home_team string, "
+                                                            "away_team string, p_home double, p_draw double")
+    half = _margins(spark).filter("margin = 2").withColumn("cumulative_share", F.lit(0.5))
+    found = projection.scenario_finishes(st, fx, half, n=200).filter("rank = 1").collect()
+    assert {(r.team_name, r.points) for r in found} == {("A", 3)} and {r.goal_difference for r in found} == {1, 2}
+
+
 def test_scenarios_are_reproducible(spark):
     st = _standings(spark, [("A", 3, 1), ("B", 3, 0)])
     fx = spark.createDataFrame([(0, 1, "A", "B", 0.4, 0.3)], "league_id long, match_id long, home_team string, "
