@@ -69,6 +69,19 @@ def test_sums_by_bin_count_each_drawn_row_once(monkeypatch, many_rows):
                     assert np.allclose(found[part, question, node, feature], expected)
 
 
+def test_stored_rows_come_in_small_parts(monkeypatch):
+    import numpy as np
+    monkeypatch.setattr(boosting, "ROWS_PER_PART", 300)
+    rng = np.random.default_rng(4)
+    bins, labels = rng.integers(0, 32, (3, 1000)).astype(np.uint8), rng.choice([-1, 1], (2, 1000)).astype(np.int8)
+    share = boosting.Share(5, {"seed": 1, "subsample": 1.0}, bins, labels, rng.random(1000), rng.normal(size=(2, 1000)))
+    parts = list(share.parts())
+    assert [part.bins.shape[1] for part in parts] == [300, 300, 300, 100]
+    assert len({part.number for part in parts}) == 4
+    splits = [(np.array([[1], [2]]), np.array([[9], [20]]))]
+    assert np.allclose(sum(part.sums(1, splits) for part in parts), share.sums(1, splits), atol=1e-3)
+
+
 def test_a_fit_takes_few_jobs(spark, answers):
     spark.sparkContext.setJobGroup("few jobs", "a fit")
     try:
