@@ -7,9 +7,10 @@ with; at the end each sequence shrinks to the shortest permitted length that hol
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,14 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 
 from pitchside.llm.piece_encoding import MODEL_FILE
 from pitchside.llm.storage import corpus_table, written
-from pitchside.llm.textarrays import blocks
-
+from pitchside.llm.textarrays import blocks, packed
+
+SPACE = "▁"
+#: Bytes of text that are encoded together, and words of which the ids are Python numbers at the same time.
+ENCODED_BYTES = 4_000_000
+WORDS_AT_ONCE = 20_000
+#: Words that a task remembers. Beyond it, all are forgotten.
+KNOWN_WORDS = 500_000
 LENGTHS = (1024, 2048, 4096)
 #: Cost of a sequence: its length, and its square by this many tokens, for attention.
 ATTENTION = 16_384
@@ -69,6 +76,74 @@ def pack(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[list[int
     return where, place, [lengths[bisect_left(lengths, x)] for x in used]
 
 
+class WordEncoder:
+    """Encodes texts like a SentencePiece BPE model, but each word only once.
+
+    A word has the spaces before it. Where no piece of the vocabulary goes from a word into a space, nothing is
+    ever merged across words, so that each has the same ids anywhere. With other models, texts are encoded whole."""
+
+    def __init__(self, model_path: str, id_bytes: int):
+        self.model, self.type = sentencepiece.SentencePieceProcessor(model_file=model_path), f"<u{id_bytes}"
+        pieces = self.model.id_to_piece(list(range(self.model.get_piece_size())))
+        self.by_word = SPACE in pieces and not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in pieces)
+        self.prefix = len(self.model.normalize("a")) - 1  # the space that the model puts before a text
+        self.end = pa.array([np.array(self.model.eos_id(), self.type).tobytes()], pa.binary())
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.ids = pa.array([""], pa.large_string()), self.end  # no word is empty, so this stands for the end
+
+    def packed_ids(self, texts: list[str], end: bool = False) -> pa.Array:
+        """Ids of each text on end, encoded whole."""
+        ids = self.model.encode(texts, add_eos=end, num_threads=1)
+        ends = np.cumsum([0, *map(len, ids)]) * np.dtype(self.type).itemsize
+        flat = np.fromiter(chain.from_iterable(ids), self.type, sum(map(len, ids)))
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(flat)])
+
+    def encode(self, texts: list[str]) -> pa.Array:
+        """Ids of each text on end, an end token last."""
+        if not self.by_word:
+            return self.packed_ids(texts, end=True)
+        data, ends = packed(pa.array(self.model.normalize(texts), pa.large_string()))
+        first, second, third = SPACE.encode()
+        space = np.zeros(len(data) + 3, bool)  # three bytes later, to see what is before each byte
+        space[3:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+        starts = space[3:] & ~space[:-3]
+        starts[ends[:-1][ends[:-1] < len(data)]] = True
+        starts = np.flatnonzero(starts)
+        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)])
+        words = words.dictionary_encode()
+        numbers = self.numbers(words.dictionary)[words.indices.to_numpy()]
+        text_ends = np.searchsorted(starts, ends)
+        tokens = self.ids.take(pa.array(np.insert(numbers, text_ends[1:], 0)))
+        text_ends += np.arange(len(ends))
+        offsets = np.frombuffer(tokens.buffers()[1], np.int32)[text_ends]
+        found = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), tokens.buffers()[2]])
+        if tokens.null_count:
+            whole = np.unique(np.searchsorted(text_ends, np.flatnonzero(tokens.is_null()), "right") - 1)
+            mask = np.isin(np.arange(len(texts)), whole)
+            found = pc.replace_with_mask(found, pa.array(mask), self.packed_ids([texts[i] for i in whole], end=True))
+        return found
+
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """Where the ids of different words are. New words are encoded.
+
+        Those that the model would normalise once more get null ids, and their texts are encoded whole."""
+        if len(self.words) > KNOWN_WORDS:
+            self.forget()
+        numbers = pc.index_in(words, self.words)
+        new, ids = words.filter(numbers.is_null()), [self.ids]
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            some = new[i:i + WORDS_AT_ONCE]
+            plain = [x.replace(SPACE, " ") for x in pc.utf8_slice_codeunits(some, self.prefix).to_numpy(zero_copy_only=False).tolist()]
+            same = pc.equal(pa.array(self.model.normalize(plain), some.type), some)
+            ids.append(pc.if_else(same, self.packed_ids(plain), None))
+        numbers = numbers.fill_null(-1).to_numpy().copy()
+        numbers[numbers < 0] = np.arange(len(self.words), len(self.words) + len(new))
+        self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays(ids)
+        return numbers
+
+
 def encoded(documents: DataFrame, model_path: str, keep: tuple[str, ...] = (), id_bytes: int = 4) -> DataFrame:
     """Token ids of each whole text, with an end token, beside doc_id and the columns to keep. A null text has the end token only.
 
@@ -77,12 +152,11 @@ def encoded(documents: DataFrame, model_path: str, keep: tuple[str, ...] = (), i
     schema = StructType([*rows.schema.fields[:-1], StructField("tokens", BinaryType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        encoder = WordEncoder(model_path, id_bytes)
         for batch in batches:
-            for part in blocks(batch, "text"):
-                ids = model.encode([x or "" for x in part["text"].to_pylist()], add_eos=True, num_threads=1)
-                tokens = [np.array(x, f"<u{id_bytes}").tobytes() for x in ids]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(tokens, pa.binary())], schema.names)
+            for part in blocks(batch, "text", ENCODED_BYTES):
+                tokens = encoder.encode([x or "" for x in part["text"].to_pylist()])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], tokens], schema.names)
 
     return rows.mapInArrow(encode, schema)
 

@@ -13,7 +13,7 @@ from texts import SCHEMA, corpus
 
 from pitchside.llm.chat_windows import chat_windows, own_turns, target_texts
 from pitchside.llm.fingerprints import document_fingerprints, likeness
-from pitchside.llm.packing import LENGTHS, pack, pack_documents
+from pitchside.llm.packing import LENGTHS, WordEncoder, pack, pack_documents
 from pitchside.llm.piece_encoding import MODEL_FILE, PieceEncoder, decode_ids, encode_texts
 from pitchside.llm.storage import shared_path
 from pitchside.llm.warc import read_archives, write_archives
@@ -95,6 +95,25 @@ def test_fingerprints_estimate_likeness(spark):
     assert near[400] == 1 and near[-1] == 0
 
 
+def test_word_encoder_gives_the_ids_of_the_library():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), 2)
+    draw = random.Random(4)
+    # made-up texts with spaces, marks that join the letter before them, and rare characters
+    texts = ["", " ", "a  b \n\nc ", "▁▁x ▁", "</s> <unk> <0x41>", "ﬁ ½ ℃　x", "日本語 ｱｲｳ", "ä́ ´ ¨x", ""]
+    texts += ["".join(draw.choice("ab  th\t.é▁́가ᄀ😀") for _ in range(draw.randrange(60))) for _ in range(500)]
+    want = [np.array(ids, "<u2").tobytes() for ids in encoder.model.encode(texts, add_eos=True)]
+    assert encoder.encode(texts).to_pylist() == want and encoder.encode([]).to_pylist() == []
+
+
+def test_each_word_is_encoded_once():
+    encoder, given = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), 2), []
+    packed_ids = encoder.packed_ids
+    encoder.packed_ids = lambda texts, end=False: given.extend(texts) or packed_ids(texts, end)
+    for _ in range(3):
+        encoder.encode(["one two two", "two  one one"] * 50)
+    assert sorted(given) == [" one", "one", "two"]
+
+
 def test_packing_keeps_every_token(spark):
     draw = random.Random(9)
     counts = [(i, draw.choice([1, 50, 700, 1500, 4096, 10_000])) for i in range(300)]
